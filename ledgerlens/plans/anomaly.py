@@ -136,10 +136,13 @@ def isolation_flags_from(scores: DataFrame, model_path: str | None = None) -> Da
     """
     spark = scores.sparkSession
     x, feats = forest_features(scores)
-    trees = iforest.fit(x, "customer_id", feats, FOREST_TREES, FOREST_SAMPLE, FOREST_SEED)
-    if model_path:
-        sinks.publish(trees, model_path)
+    if model_path and sinks.exists(spark, model_path):
         trees = spark.read.parquet(model_path)
+    else:
+        trees = iforest.fit(x, "customer_id", feats, FOREST_TREES, FOREST_SAMPLE, FOREST_SEED)
+        if model_path:
+            sinks.publish(trees, model_path)
+            trees = spark.read.parquet(model_path)
     raw = iforest.score(x, trees, feats, "customer_id", FOREST_SAMPLE)
     cut = raw.agg(F.percentile("iso_raw", 1 - CONTAMINATION).alias("_cut"))
     s = raw.crossJoin(F.broadcast(cut)).select(
