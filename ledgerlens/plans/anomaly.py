@@ -10,7 +10,6 @@ customer looks like from the per-customer signals.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,7 +150,7 @@ def isolation_flags_from(scores: DataFrame, model_path: str | None = None) -> Da
 
 
 def _forest_path(spark: SparkSession, base: str) -> str:
-    tag = hashlib.sha1(base.encode()).hexdigest()[:12]
+    tag = sinks.input_tag(spark, base, ["transaction_ledger"])
     return sinks.run_folder(spark, "models/isolation_forest", tag)
 
 

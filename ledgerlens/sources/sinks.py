@@ -13,6 +13,7 @@ folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,34 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def run_folder(spark: SparkSession, job: str, tag: str, root: str | None = None) -> str:
     """Folder of one run of ``job``; equal tags name the same run."""
     return f"{output_root(spark, root)}/{job}/{tag}"
+
+
+def input_tag(spark: SparkSession, base: str, feeds: list[str]) -> str:
+    """Short fingerprint of feed files (path, length, modification time).
+
+    Equal tags mean the same inputs, so a published output keyed by the tag
+    can be reused; a changed feed gives a new tag. Metadata only.
+    """
+    parts = [base.rstrip("/")]
+    for name in feeds:
+        path = f"{base.rstrip('/')}/{name}.parquet"
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{name}:absent")
+            continue
+        for st in fs.listStatus(p):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def publish_model(model, spark: SparkSession, path: str) -> bool:
+    """Save a Spark ML model to ``path`` as one atomic step (as ``publish``)."""
+    if exists(spark, path):
+        return False
+    staging = f"{path.rstrip('/')}.inprogress-{uuid.uuid4().hex}"
+    model.write().save(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, path)
+    if not fs.rename(src, dst) and not fs.exists(dst):
+        raise OSError(f"could not publish {staging} as {path}")
+    return True
