@@ -38,18 +38,29 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _staging(path: str) -> str:
+    """Hidden sibling folder (leading underscore: readers skip it)."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging-{uuid.uuid4().hex}-{name}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", options: dict | None = None) -> bool:
     """Write ``df`` to ``path`` as one atomic step; False if already there."""
     spark = df.sparkSession
     if exists(spark, path):
         return False
-    staging = f"{path.rstrip('/')}.inprogress-{uuid.uuid4().hex}"
+    staging = _staging(path)
     w = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         w = w.option(k, v)
@@ -92,7 +103,7 @@ def publish_model(model, spark: SparkSession, path: str) -> bool:
     """Save a Spark ML model to ``path`` as one atomic step (as ``publish``)."""
     if exists(spark, path):
         return False
-    staging = f"{path.rstrip('/')}.inprogress-{uuid.uuid4().hex}"
+    staging = _staging(path)
     model.write().save(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
