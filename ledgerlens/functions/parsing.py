@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted ledger time texts: a full timestamp or a bare calendar day.
-FULL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+LEDGER_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 # Accepted amount text: optional minus, digits, optional '.' and 1-2 digits.
 AMOUNT_TEXT = r"^-?\d+(\.\d{1,2})?$"
 
@@ -15,13 +14,12 @@ AMOUNT_TEXT = r"^-?\d+(\.\d{1,2})?$"
 def parse_ledger_time(text: Column) -> Column:
     """Trimmed text as a timestamp; impossible or other formats give null.
 
-    The shape is checked by a regular expression first so that the lenient
-    parts of the pattern parser never accept other layouts; the strict
-    resolver of ``try_to_timestamp`` then rejects impossible calendar values.
+    The exact shape is checked by one regular expression, so the lenient
+    layouts the string-to-timestamp cast also accepts never get through;
+    the cast itself rejects impossible calendar values (null via try_cast).
     """
     t = F.trim(text)
-    return (F.when(t.rlike(FULL_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-            .when(t.rlike(DAY_ONLY), F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
+    return F.when(t.rlike(LEDGER_TIME), t.try_cast("timestamp"))
 
 
 def parse_amount(text: Column) -> Column:

@@ -135,6 +135,7 @@ def isolation_flags_from(scores: DataFrame, model_path: str | None = None) -> Da
     """
     spark = scores.sparkSession
     x, feats = forest_features(scores)
+    x = sinks.cut_lineage(x)
     if model_path and sinks.exists(spark, model_path):
         trees = spark.read.parquet(model_path)
     else:

@@ -19,6 +19,7 @@ from ledgerlens.plans.segments import life_stage_from
 from ledgerlens.plans.stress import stress_scores_from
 from ledgerlens.plans.transactions import (monthly_features, salary_regularity_from,
                                            snapshot_trends_from)
+from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
 
 # Categorical strings dropped from the matrix; stress_level is kept for
@@ -76,7 +77,9 @@ def constant_columns(df: DataFrame, columns: list[str]) -> list[str]:
 
 
 def model_matrix_from(tables: dict[str, DataFrame]) -> DataFrame:
-    merged = merged_features(tables).drop(*CATEGORICAL_DROPS)
+    """The numeric matrix; the merged table is checkpointed first so that
+    deciding which columns are constant does not recompute it later."""
+    merged = cut_lineage(merged_features(tables).drop(*CATEGORICAL_DROPS))
     numeric = [f.name for f in merged.schema.fields
                if isinstance(f.dataType, T.NumericType) and f.name != KEY]
     drops = constant_columns(merged, numeric)

@@ -23,6 +23,13 @@ from ledgerlens.session import checkpoint_root
 OUTPUT_CONF = "spark.ledgerlens.output.dir"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and
+    return a DataFrame reading it (later actions do not recompute it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
         return root.rstrip("/")
