@@ -1,34 +1,4 @@
 WITH {typed_ledger},
 {monthly},
-w AS (SELECT *, epoch_us(CAST(month AS TIMESTAMP)) / 1e15 AS x FROM monthly
-      WHERE month BETWEEN DATE '2024-07-01' AND DATE '2025-01-01'),
-g AS (
-  SELECT customer_id,
-    avg(txn_count) AS txn_count_mean_7, coalesce(stddev_samp(txn_count), 0) AS txn_count_std_7,
-    avg(txn_count) FILTER (WHERE month >= DATE '2024-11-01') AS txn_count_last3,
-    avg(txn_count) FILTER (WHERE month <= DATE '2024-09-01') AS txn_count_first3,
-    coalesce(CASE WHEN regr_count(txn_count, x) >= 2 THEN regr_slope(txn_count, x) END, 0) AS txn_count_slope_7,
-    avg(net_flow) AS net_flow_mean_7, coalesce(stddev_samp(net_flow), 0) AS net_flow_std_7,
-    avg(net_flow) FILTER (WHERE month >= DATE '2024-11-01') AS net_flow_last3,
-    avg(net_flow) FILTER (WHERE month <= DATE '2024-09-01') AS net_flow_first3,
-    coalesce(CASE WHEN regr_count(net_flow, x) >= 2 THEN regr_slope(net_flow, x) END, 0) AS net_flow_slope_7,
-    avg(savings_rate) AS savings_rate_mean_7, coalesce(stddev_samp(savings_rate), 0) AS savings_rate_std_7,
-    avg(savings_rate) FILTER (WHERE month >= DATE '2024-11-01') AS savings_rate_last3,
-    avg(savings_rate) FILTER (WHERE month <= DATE '2024-09-01') AS savings_rate_first3,
-    coalesce(CASE WHEN regr_count(savings_rate, x) >= 2 THEN regr_slope(savings_rate, x) END, 0) AS savings_rate_slope_7,
-    avg(salary_sum) AS salary_sum_mean_7, coalesce(stddev_samp(salary_sum), 0) AS salary_sum_std_7,
-    avg(salary_sum) FILTER (WHERE month >= DATE '2024-11-01') AS salary_sum_last3,
-    avg(salary_sum) FILTER (WHERE month <= DATE '2024-09-01') AS salary_sum_first3,
-    coalesce(CASE WHEN regr_count(salary_sum, x) >= 2 THEN regr_slope(salary_sum, x) END, 0) AS salary_sum_slope_7,
-    avg(emi_to_income) AS emi_to_income_mean_7, coalesce(stddev_samp(emi_to_income), 0) AS emi_to_income_std_7,
-    avg(emi_to_income) FILTER (WHERE month >= DATE '2024-11-01') AS emi_to_income_last3,
-    avg(emi_to_income) FILTER (WHERE month <= DATE '2024-09-01') AS emi_to_income_first3,
-    coalesce(CASE WHEN regr_count(emi_to_income, x) >= 2 THEN regr_slope(emi_to_income, x) END, 0) AS emi_to_income_slope_7
-  FROM w GROUP BY customer_id)
-SELECT customer_id,
-  txn_count_mean_7, txn_count_std_7, txn_count_last3, txn_count_first3, txn_count_last3 - txn_count_first3 AS txn_count_momentum, txn_count_slope_7,
-  net_flow_mean_7, net_flow_std_7, net_flow_last3, net_flow_first3, net_flow_last3 - net_flow_first3 AS net_flow_momentum, net_flow_slope_7,
-  savings_rate_mean_7, savings_rate_std_7, savings_rate_last3, savings_rate_first3, savings_rate_last3 - savings_rate_first3 AS savings_rate_momentum, savings_rate_slope_7,
-  salary_sum_mean_7, salary_sum_std_7, salary_sum_last3, salary_sum_first3, salary_sum_last3 - salary_sum_first3 AS salary_sum_momentum, salary_sum_slope_7,
-  emi_to_income_mean_7, emi_to_income_std_7, emi_to_income_last3, emi_to_income_first3, emi_to_income_last3 - emi_to_income_first3 AS emi_to_income_momentum, emi_to_income_slope_7
-FROM g
+{snapshot}
+SELECT * FROM snapshot

@@ -1,46 +1,5 @@
 WITH {typed_ledger},
 {monthly},
-h AS (
-  SELECT *, median(emi_count) OVER (PARTITION BY customer_id ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS prior
-  FROM monthly),
-sig AS (
-  SELECT customer_id,
-    count(*) FILTER (WHERE month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01' AND emi_count = 0 AND prior >= 1) AS missed,
-    sum(bounce_count) FILTER (WHERE month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01') AS bounce,
-    avg(savings_rate) FILTER (WHERE month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01') AS sav,
-    avg(discretionary_ratio) FILTER (WHERE month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01') AS disc,
-    avg(salary_sum) FILTER (WHERE month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01') AS sal_last,
-    avg(salary_sum) FILTER (WHERE month BETWEEN DATE '2024-07-01' AND DATE '2024-09-01') AS sal_first
-  FROM h GROUP BY customer_id),
-c AS (
-  SELECT i.customer_id,
-    CAST(coalesce(missed, 0) AS BIGINT) AS missed_emi_last3,
-    CAST(coalesce(bounce, 0) AS BIGINT) AS bounce_sum_last3,
-    coalesce(sav, 0.0) AS savings_rate_last3,
-    coalesce(disc, 0.0) AS discretionary_ratio_last3,
-    coalesce(sal_last, 0.0) - coalesce(sal_first, 0.0) AS salary_momentum_last3
-  FROM (SELECT DISTINCT customer_id FROM customer_master) i LEFT JOIN sig USING (customer_id)),
-st AS (
-  SELECT avg(missed_emi_last3) AS m1, stddev_samp(missed_emi_last3) AS s1,
-    avg(bounce_sum_last3) AS m2, stddev_samp(bounce_sum_last3) AS s2,
-    avg(-savings_rate_last3) AS m3, stddev_samp(-savings_rate_last3) AS s3,
-    avg(discretionary_ratio_last3) AS m4, stddev_samp(discretionary_ratio_last3) AS s4,
-    avg(-salary_momentum_last3) AS m5, stddev_samp(-salary_momentum_last3) AS s5
-  FROM c),
-z AS (
-  SELECT c.*,
-    CASE WHEN s1 IS NULL OR s1 = 0 THEN 0 ELSE least(greatest((missed_emi_last3 - m1) / s1, -3), 3) END AS z_emi,
-    CASE WHEN s2 IS NULL OR s2 = 0 THEN 0 ELSE least(greatest((bounce_sum_last3 - m2) / s2, -3), 3) END AS z_bounce,
-    CASE WHEN s3 IS NULL OR s3 = 0 THEN 0 ELSE least(greatest((-savings_rate_last3 - m3) / s3, -3), 3) END AS z_savings,
-    CASE WHEN s4 IS NULL OR s4 = 0 THEN 0 ELSE least(greatest((discretionary_ratio_last3 - m4) / s4, -3), 3) END AS z_discretionary,
-    CASE WHEN s5 IS NULL OR s5 = 0 THEN 0 ELSE least(greatest((-salary_momentum_last3 - m5) / s5, -3), 3) END AS z_salary
-  FROM c, st),
-sc AS (SELECT *, 0.40 * z_bounce + 0.25 * z_savings + 0.20 * z_discretionary + 0.15 * z_salary AS stress_score FROM z),
-r AS (SELECT *, round(stress_score, 6) AS rs FROM sc),
-q AS (SELECT quantile_cont(rs, 0.40) AS c40, quantile_cont(rs, 0.75) AS c75 FROM r),
-l AS (SELECT r.*, CASE WHEN rs <= c40 THEN 'low' WHEN rs <= c75 THEN 'medium' ELSE 'high' END AS stress_level FROM r, q)
-SELECT customer_id, missed_emi_last3, bounce_sum_last3, savings_rate_last3, discretionary_ratio_last3,
-  salary_momentum_last3, z_emi, z_bounce, z_savings, z_discretionary, z_salary, stress_score, stress_level,
-  CAST(stress_level = 'low' AS INTEGER) AS stress_low, CAST(stress_level = 'medium' AS INTEGER) AS stress_medium,
-  CAST(stress_level = 'high' AS INTEGER) AS stress_high, CAST(stress_level = 'high' AS INTEGER) AS is_stressed
-FROM l
+{stress_signals},
+{stress}
+SELECT * FROM stress

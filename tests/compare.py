@@ -13,6 +13,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple, np.ndarray, str)) and pd.isna(v):
+        return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating,)):
