@@ -63,3 +63,10 @@ def duck_for(base: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck_small(sf_small):
     return duck_for(sf_small)
+
+
+def oracle_folders() -> list[str]:
+    """sf0.01 and, when present, the small copy with nulls and repeats."""
+    names = ["sf0.01", "odd"]
+    root = os.environ.get("TEST_DATA_DIR", "")
+    return [n for n in names if os.path.isdir(os.path.join(root, n))] or names[:1]
