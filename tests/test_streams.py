@@ -12,15 +12,15 @@ from ledgerlens.streaming import conversations as conversation_stream
 from ledgerlens.streaming import events, ledger
 
 
-def _rounded(df):
-    return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+def _rows(df):
+    out = []
+    for r in df.collect():
+        out.append(tuple(round(v, 6) if isinstance(v, float) else v for v in r))
+    return sorted(out, key=repr)
 
 
 def _same(a, b):
-    a, b = _rounded(a), _rounded(b)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
+    assert _rows(a) == _rows(b.select(*a.columns))
 
 
 def test_ingest_equals_typed_ledger_and_rerun_adds_nothing(spark, sf_tiny):
