@@ -18,4 +18,13 @@ window and ML primitives; the sub-packages are
 * ``streaming`` - Structured Streaming forms of the ingest and alert jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Python workers (grouped pandas functions, the
+# isolation-forest scorer, streaming state functions) are shipped by value,
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

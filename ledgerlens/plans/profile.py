@@ -36,7 +36,8 @@ def flag(cond: Column) -> Column:
 
 
 def profile_features_from(customers: DataFrame) -> DataFrame:
-    """One row per distinct master row with bands, flags and one-hots."""
+    """One row per distinct master row with bands, flags and one-hots
+    (rows sharing a customer id are exact copies; one is kept)."""
     income = F.col("declared_annual_income")
     types = F.lower(F.col("existing_loan_types"))
     cols = {
@@ -55,7 +56,7 @@ def profile_features_from(customers: DataFrame) -> DataFrame:
     }
     for kind in LOAN_KINDS:
         cols[f"has_{kind}_loan"] = flag(types.contains(kind))
-    d = customers.distinct()
+    d = customers.dropDuplicates(["customer_id"])
     return d.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in PROFILE_COLUMNS])
 
 

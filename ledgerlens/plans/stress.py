@@ -34,9 +34,9 @@ def recent_signals(monthly: DataFrame) -> DataFrame:
     """Per-customer last-three-month signals from the monthly table."""
     last3 = F.col("month").between(F.lit(LAST3_FROM), F.lit(SNAPSHOT_LAST))
     first3 = F.col("month").between(F.lit(SNAPSHOT_FIRST), F.lit(FIRST3_TO))
-    prior = prior_median("emi_count")
-    missed = last3 & (F.col("emi_count") == 0) & (prior >= 1)
-    return (monthly.select("*", missed.alias("_missed"))
+    framed = monthly.select("*", prior_median("emi_count").alias("_prior"))
+    missed = last3 & (F.col("emi_count") == 0) & (F.col("_prior") >= 1)
+    return (framed.select("*", missed.alias("_missed"))
             .groupBy("customer_id").agg(
                 F.count_if(F.col("_missed")).alias("missed_emi_last3"),
                 F.sum(F.when(last3, F.col("bounce_count"))).alias("bounce_sum_last3"),

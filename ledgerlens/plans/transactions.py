@@ -172,10 +172,10 @@ def salary_regularity_from(monthly: DataFrame) -> DataFrame:
     """Regularity of salary, EMI and bounces in the snapshot window."""
     w = _in_snapshot(monthly)
     pos = F.row_number().over(Window.partitionBy("customer_id").orderBy("month"))
-    m = prior_median("emi_count")
-    flagged = w.select(
-        "*",
-        ((pos >= 4) & (m > 0) & (F.col("emi_count") < m - 1)).alias("_missed"))
+    framed = w.select("*", pos.alias("_pos"), prior_median("emi_count").alias("_m"))
+    m = F.col("_m")
+    flagged = framed.select(
+        "*", ((F.col("_pos") >= 4) & (m > 0) & (F.col("emi_count") < m - 1)).alias("_missed"))
     sal = F.col("salary_sum")
     g = flagged.groupBy("customer_id").agg(
         F.count_if(sal > 0).alias("salary_months_present"),

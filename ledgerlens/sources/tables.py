@@ -218,5 +218,7 @@ class Inputs:
 
     @cached_property
     def customers_distinct(self) -> DataFrame:
-        """Distinct master rows; copies of a customer are exact copies."""
-        return self.customers.distinct()
+        """Distinct master rows. Rows sharing a customer id are exact copies,
+        so one row per id is kept; the result is hash-partitioned by
+        ``customer_id``, which later joins on the key reuse."""
+        return self.customers.dropDuplicates(["customer_id"])
