@@ -158,12 +158,22 @@ def intent_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def guardrail_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Loan requests, offers and violations (offers under high stress)."""
+    """Loan requests, offers and violations (offers under high stress).
+
+    Anonymous turns (no customer id) never join; they are kept out of the
+    join, so their null key cannot pile up in one partition, and counted as
+    'unknown'.
+    """
     p = Portfolio(spark, base)
     loans = utterance_intents_from(p.inp.chats).where(F.col("intent") == "loan")
     offer = assistant_loan_offer(spark, base).select("customer_id", "suppressed")
-    j = (loans.join(p.stress.select("customer_id", "stress_level"), "customer_id", "left")
-         .join(offer, "customer_id", "left"))
+    known = (loans.where(F.col("customer_id").isNotNull())
+             .join(p.stress.select("customer_id", "stress_level"), "customer_id", "left")
+             .join(offer, "customer_id", "left")
+             .select("stress_level", "suppressed"))
+    anonymous = loans.where(F.col("customer_id").isNull()).select(
+        F.lit(None).cast("string").alias("stress_level"), F.lit(None).cast("boolean").alias("suppressed"))
+    j = known.unionByName(anonymous)
     level = F.coalesce(F.col("stress_level"), F.lit("unknown"))
     offered = F.coalesce(~F.col("suppressed"), F.lit(False))
     return j.groupBy(level.alias("stress_level")).agg(
