@@ -26,6 +26,14 @@ from ledgerlens.sources.tables import Inputs
 # the guardrail and excluded from model features by the models themselves.
 CATEGORICAL_DROPS = ["age_band", "bureau_band", "dominant_product", "funnel_stage", "life_stage"]
 KEY = "customer_id"
+# Outcome columns that must never be model features.
+LABEL_COLUMNS = ["applied_flag", "converted_flag", "loan_type", "application_amount",
+                 "has_application_label", "applied", "converted"]
+
+
+def label_leakage(matrix: DataFrame) -> list[str]:
+    """Label-like columns present in a feature matrix (schema check only)."""
+    return [c for c in matrix.columns if c in LABEL_COLUMNS]
 
 
 def feature_tables(inp: Inputs) -> dict[str, DataFrame]:

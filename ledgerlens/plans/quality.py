@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_time, unix_seconds
-from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.tables import SCHEMAS, Inputs
 
 # Key column of each feed for the duplicate-key check.
 KEYS = {"customer_master": "customer_id", "loan_labels": "customer_id",
@@ -71,6 +72,20 @@ def load_behavioral_log(spark: SparkSession, base: str) -> DataFrame:
     return Inputs(spark, base).events
 
 
+def coercion_losses(text: DataFrame, name: str) -> DataFrame:
+    """For a feed delivered as delimited text: per declared non-text column,
+    values present as text that do not parse to the declared type (they
+    become null in the typed table). One aggregation pass."""
+    checks = [f for f in SCHEMAS[name].fields
+              if not isinstance(f.dataType, T.StringType) and f.name in text.columns]
+    row = text.agg(*[F.count_if(F.col(f.name).isNotNull()
+                                & F.trim(F.col(f.name)).try_cast(f.dataType).isNull()).alias(f.name)
+                     for f in checks])
+    return row.unpivot([], [f.name for f in checks], "column_name", "value").select(
+        F.lit(name).alias("table_name"), F.lit("unparsed").alias("check"), "column_name",
+        F.col("value").cast("bigint").alias("value"))
+
+
 # -------------------------------------------------------- validation report
 
 def _long(table: str, agg_row: DataFrame, items: list[tuple[str, str | None, str]]) -> DataFrame:

@@ -140,9 +140,37 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def coerce_text(df: DataFrame, name: str) -> DataFrame:
+    """Cast text columns of a delimited feed to the declared types; values
+    that do not parse become null (the ledger's own text columns stay text).
+    Optional columns missing from the header are added as nulls."""
+    declared = SCHEMAS[name]
+    optional = OPTIONAL_COLUMNS.get(name, set())
+    cols = []
+    for field in declared.fields:
+        if field.name not in df.columns:
+            if field.name in optional:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+                continue
+            raise SchemaMismatch(f"{name}: missing column {field.name}")
+        c = F.col(field.name)
+        cols.append(c if isinstance(field.dataType, T.StringType)
+                    else F.trim(c).try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read feed ``name`` stored as parquet under folder ``base``."""
-    return conform(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"), name)
+    """Read feed ``name`` under folder ``base``: ``<name>.parquet`` when it
+    exists, else the delimited text file ``<name>.csv`` (header row, every
+    column read as text and coerced to its declared type)."""
+    root = base.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        return conform(spark.read.parquet(f"{root}/{name}.parquet"), name)
+    text = spark.read.option("header", "true").option("inferSchema", "false").csv(f"{root}/{name}.csv")
+    return coerce_text(text, name)
 
 
 def type_ledger(raw: DataFrame) -> DataFrame:

@@ -170,3 +170,25 @@ def test_training_set_split_shares(spark, sf_small):
     for r in ts.groupBy("category").agg(F.count(F.lit(1)).alias("n"),
                                          F.count_if(F.col("split") == "test").alias("t")).collect():
         assert math.floor(0.2 * r["n"]) <= r["t"] <= math.ceil(0.2 * r["n"])
+
+
+def test_matrix_has_no_labels_and_shares_the_profile_keys(spark, sf_small):
+    from ledgerlens.plans import matrix, profile
+    m = matrix.model_input_matrix(spark, sf_small)
+    assert matrix.label_leakage(m) == []
+    assert all(t in ("double", "string") for _, t in m.dtypes)
+    assert [c for c, t in m.dtypes if t == "string"] == ["customer_id", "stress_level"]
+    keys = profile.profile_features(spark, sf_small).select("customer_id")
+    for df in (m, behavior.behavior_features(spark, sf_small), stress.stress_scores(spark, sf_small),
+               segments.life_stage_segments(spark, sf_small)):
+        ids = df.select("customer_id")
+        assert ids.exceptAll(keys).count() == 0 and keys.exceptAll(ids).count() == 0
+
+
+def test_point_lookups_read_one_customer(spark, sf_small):
+    view = portfolio.customer_view(spark, sf_small, "CUST00000002")
+    assert [r["customer_id"] for r in view.collect()] == ["CUST00000002"]
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,CUST00000002)]" in plan
+    st = portfolio.customer_statement(spark, sf_small, "CUST00000002").collect()
+    assert len(st) == 3 and st[0]["date"] >= st[1]["date"] >= st[2]["date"]

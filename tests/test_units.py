@@ -159,3 +159,24 @@ def test_running_sums_and_auc_match_brute_force(spark):
     neg = [x for x, y in rows if not y]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(auc - want) < 1e-12
+
+
+def test_delimited_feed_is_coerced(spark, tmp_path):
+    # A tiny made-up customer extract delivered as CSV.
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    (folder / "customer_master.csv").write_text(
+        "customer_id,age,employment_tenure_months,declared_annual_income,existing_loan_count,"
+        "existing_loan_types,relationship_tenure_years,bureau_score_proxy,occupation_type,city_tier,residence_type\n"
+        "CUST1,34,12,600000,1,home,2.5,710,salaried,metro,owned\n"
+        "CUST2,abc,,NA,2,,1.0, 650 ,Salaried ,tier2,rented\n")
+    from ledgerlens.plans.quality import coercion_losses
+    from ledgerlens.sources.tables import read_feed
+    df = read_feed(spark, str(folder), "customer_master")
+    rows = {r["customer_id"]: r for r in df.collect()}
+    assert rows["CUST1"]["age"] == 34 and rows["CUST1"]["declared_annual_income"] == 600000.0
+    assert rows["CUST2"]["age"] is None and rows["CUST2"]["bureau_score_proxy"] == 650
+    assert rows["CUST2"]["occupation_type"] == "Salaried "
+    text = spark.read.option("header", "true").csv(str(folder / "customer_master.csv"))
+    losses = {r["column_name"]: r["value"] for r in coercion_losses(text, "customer_master").collect()}
+    assert losses["age"] == 1 and losses["declared_annual_income"] == 1 and losses["bureau_score_proxy"] == 0
