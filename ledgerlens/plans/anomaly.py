@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forest as iforest
-from ledgerlens.operators.stats import one_hots, rounded
+from ledgerlens.operators.stats import one_hots, rounded, with_percentile_cuts
 from ledgerlens.plans.stress import stress_scores_from
 from ledgerlens.plans.transactions import monthly_aggregates, monthly_features, with_monthly_ratios
 from ledgerlens.sources import sinks
@@ -143,9 +143,8 @@ def isolation_flags_from(scores: DataFrame, model_path: str | None = None) -> Da
         if model_path:
             sinks.publish(trees, model_path)
             trees = spark.read.parquet(model_path)
-    raw = iforest.score(x, trees, feats, "customer_id", FOREST_SAMPLE)
-    cut = raw.agg(F.percentile("iso_raw", 1 - CONTAMINATION).alias("_cut"))
-    s = raw.crossJoin(F.broadcast(cut)).select(
+    raw = sinks.cut_lineage(iforest.score(x, trees, feats, "customer_id", FOREST_SAMPLE))
+    s = with_percentile_cuts(raw, F.col("iso_raw"), {"_cut": 1 - CONTAMINATION}).select(
         "customer_id", (F.col("iso_raw") - F.col("_cut")).alias("iso_score"))
     return s.select("customer_id", "iso_score", (F.col("iso_score") >= 0).cast("int").alias("iso_flag"))
 

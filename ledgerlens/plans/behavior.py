@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.stats import rounded
+from ledgerlens.operators.stats import rounded, with_percentile_cuts
 from ledgerlens.plans.profile import flag
+from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
 
 # Event types counted per customer, with their count column names.
@@ -146,7 +147,8 @@ def interest_columns(b: DataFrame) -> list[Column]:
 
 def funnel_frame(b: DataFrame) -> DataFrame:
     """Engagement score, funnel stage and one-hots; the population 75th
-    percentile of the rounded score is a one-row broadcast."""
+    percentile of the rounded score is an exact, bounded-memory percentile
+    of the checkpointed scores."""
     z = F.lit(0)
     counts = {k: F.coalesce(F.col(k), z) for k in EVENT_COUNTS}
     s = F.col("_session_avg")
@@ -160,8 +162,7 @@ def funnel_frame(b: DataFrame) -> DataFrame:
         "customer_id", score.alias("engagement_score"), stage.alias("funnel_stage"),
         *[(stage == st).cast("int").alias(f"funnel_{st}") for st in FUNNEL_STAGES],
         flag(F.col("_events") > 0).alias("has_behavior"))
-    p75 = f.agg(F.percentile(rounded(F.col("engagement_score")), 0.75).alias("_p75"))
-    f = f.crossJoin(F.broadcast(p75))
+    f = with_percentile_cuts(cut_lineage(f), rounded(F.col("engagement_score")), {"_p75": 0.75})
     return f.select(*FUNNEL_COLUMNS[:-1], flag(rounded(F.col("engagement_score")) >= F.col("_p75"))
                     .alias("is_highly_engaged"))
 

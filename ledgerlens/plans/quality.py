@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_time, unix_seconds
+from ledgerlens.operators.stats import exact_percentiles
 from ledgerlens.sources.tables import SCHEMAS, Inputs
 
 # Key column of each feed for the duplicate-key check.
@@ -269,25 +270,34 @@ def narration_samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Count, mean, spread, extremes and quartiles of every numeric column."""
+    """Count, mean, spread, extremes and quartiles of every numeric column.
+
+    Moments and extremes come from one aggregation per table; quartiles are
+    exact order statistics from ``exact_percentiles`` over all columns at
+    once, so no task ever holds all distinct values of a column.
+    """
     inp = Inputs(spark, base)
     frames = {"customer_master": inp.customers, "loan_labels": inp.labels,
               "transaction_ledger": inp.ledger, "behavioral_log": inp.events}
-    parts = []
+    parts, longs = [], []
     for table, cols in SUMMARY_COLUMNS.items():
         df = frames[table]
         aggs = []
         for i, c in enumerate(cols):
             v = F.col(c).cast("double")
             aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
-                     F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                     F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                     F.max(v).alias(f"hi{i}")]
+                     F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
         row = df.agg(*aggs)
-        stack = ", ".join(
-            f"'{c}', n{i}, m{i}, s{i}, lo{i}, q{i}[0], q{i}[1], q{i}[2], hi{i}"
-            for i, c in enumerate(cols))
+        stack = ", ".join(f"'{c}', n{i}, m{i}, s{i}, lo{i}, hi{i}" for i, c in enumerate(cols))
         parts.append(row.selectExpr(
             f"'{table}' AS table_name",
-            f"stack({len(cols)}, {stack}) AS (column_name, n, mean, std, min, p25, p50, p75, max)"))
-    return reduce(DataFrame.unionByName, parts)
+            f"stack({len(cols)}, {stack}) AS (column_name, n, mean, std, min, max)"))
+        longs.append(df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+                     .unpivot([], cols, "column_name", "v")
+                     .select(F.concat_ws(".", F.lit(table), F.col("column_name")).alias("column_name"), "v"))
+    quartiles = exact_percentiles(reduce(DataFrame.unionByName, longs), [0.25, 0.5, 0.75])
+    q_rows = [(key.split(".", 1)[0], key.split(".", 1)[1], *vals) for key, vals in quartiles.items()]
+    q = spark.createDataFrame(q_rows, "table_name string, column_name string, p25 double, "
+                                      "p50 double, p75 double")
+    return (reduce(DataFrame.unionByName, parts).join(F.broadcast(q), ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"))

@@ -16,6 +16,7 @@ from ledgerlens.operators.stats import (one_hots, rounded, with_percentile_cuts,
 from ledgerlens.plans.transactions import (FIRST3_TO, LAST3_FROM, SNAPSHOT_FIRST,
                                            SNAPSHOT_LAST, monthly_features, prior_median,
                                            salary_regularity_from)
+from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
 
 # Weights of the stress score; missed EMIs are standardised but weigh 0.
@@ -72,6 +73,10 @@ def stress_scores_from(customer_ids: DataFrame, monthly: DataFrame,
     })
     score = sum((F.col(k) * w for k, w in STRESS_WEIGHTS.items()), F.lit(0.0))
     scored = z.withColumn("stress_score", score).withColumn("_r", rounded(F.col("stress_score")))
+    if exact:
+        # The exact cut points take a few passes over the scores; materialise
+        # them once in the shared checkpoint folder first.
+        scored = cut_lineage(scored)
     cut = with_percentile_cuts(scored, F.col("_r"), STRESS_CUTS, exact=exact)
     level = (F.when(F.col("_r") <= F.col("_c40"), "low")
              .when(F.col("_r") <= F.col("_c75"), "medium").otherwise("high"))

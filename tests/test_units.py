@@ -180,3 +180,19 @@ def test_delimited_feed_is_coerced(spark, tmp_path):
     text = spark.read.option("header", "true").csv(str(folder / "customer_master.csv"))
     losses = {r["column_name"]: r["value"] for r in coercion_losses(text, "customer_master").collect()}
     assert losses["age"] == 1 and losses["declared_annual_income"] == 1 and losses["bureau_score_proxy"] == 0
+
+
+def test_exact_percentiles_match_numpy_with_a_hot_value(spark):
+    import numpy as np
+
+    from ledgerlens.operators.stats import exact_percentiles
+    rnd = random.Random(3)
+    rows = ([("a", rnd.gauss(0, 1)) for _ in range(3000)] + [("b", 7.0)] * 2000
+            + [("b", rnd.random()) for _ in range(150)] + [("c", 1.0)] + [("d", None)])
+    df = spark.createDataFrame(rows, "column_name string, v double")
+    qs = [0.0, 0.25, 0.4, 0.5, 0.75, 0.97, 1.0]
+    got = exact_percentiles(df, qs, buckets=16)
+    for g in "abc":
+        vals = np.array([v for k, v in rows if k == g])
+        assert all(abs(x - float(np.quantile(vals, q))) < 1e-12 for x, q in zip(got[g], qs))
+    assert "d" not in got
