@@ -36,11 +36,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str | None:
     """The shared checkpoint folder of the session.
 
     Uses the context's checkpoint directory or ``spark.checkpoint.dir``;
-    when neither is set and ``fallback`` is given, sets it to ``fallback``.
+    when neither is set, sets ``fallback`` if given, else returns None.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
+        return None
     os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback

@@ -8,7 +8,8 @@ finished and writes the rest. Nothing is ever deleted.
 
 Outputs go under a root folder given by the caller or, failing that, the
 session setting ``spark.ledgerlens.output.dir``, or else a ``ledgerlens``
-folder in the session's shared checkpoint folder.
+folder in the session's shared checkpoint folder (the warehouse folder when
+the session names no checkpoint folder).
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ OUTPUT_CONF = "spark.ledgerlens.output.dir"
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's shared checkpoint folder and
-    return a DataFrame reading it (later actions do not recompute it)."""
-    checkpoint_root(df.sparkSession)
+    return a DataFrame reading it (later actions do not recompute it).
+    Without a checkpoint folder the plan is returned unchanged: results are
+    the same, later actions recompute it."""
+    if checkpoint_root(df.sparkSession) is None:
+        return df
     return df.checkpoint(eager=True)
 
 
@@ -36,7 +40,8 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/ledgerlens"
+    shared = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return shared.rstrip("/") + "/ledgerlens"
 
 
 def _fs(spark: SparkSession, path: str):
