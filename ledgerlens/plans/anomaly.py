@@ -174,12 +174,16 @@ def alert_levels_from(scores: DataFrame, hard: DataFrame, iso: DataFrame) -> Dat
         "*", *one_hots(F.col("alert_level"), ALERT_LEVELS, "alert_"))
 
 
-def anomaly_frames(inp: Inputs) -> dict[str, DataFrame]:
-    """Scores, hard flags, forest flags, alert levels and stress of one run."""
+def anomaly_frames(inp: Inputs, stress: DataFrame | None = None,
+                   hard: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Scores, hard flags, forest flags, alert levels and stress of one run
+    (a stress table or hard flags already built by the caller are reused)."""
     monthly_a = monthly_all(inp.ledger)
     scores = anomaly_scores_from(monthly_a)
-    stress = stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers))
-    hard = hard_flags_from(stress, monthly_a, inp.ledger)
+    if stress is None:
+        stress = stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers))
+    if hard is None:
+        hard = hard_flags_from(stress, monthly_a, inp.ledger)
     iso = isolation_flags_from(scores, _forest_path(inp.spark, inp.base))
     alerts = alert_levels_from(scores, hard, iso)
     return {"scores": scores, "stress": stress, "hard": hard, "iso": iso, "alerts": alerts}
