@@ -136,7 +136,7 @@ def score(df: DataFrame, forest: DataFrame, features: list[str], key: str,
           normaliser: int = 256) -> DataFrame:
     """Anomaly score 2^(-mean path length / c(normaliser)) per row of ``df``.
 
-    The forest is read back to the driver once (bounded: trees x nodes) and
+    The forest is read back to the Spark driver once (bounded: trees x nodes) and
     shipped to the tasks with the function; rows are scored in Arrow
     batches.
     """

@@ -4,7 +4,7 @@ Five per-customer feature tables (profile, transaction snapshot, behaviour,
 life stage, stress) are joined on ``customer_id``. Overlapping columns keep
 their first source; categorical strings other than ``stress_level`` are
 dropped, and so are numeric columns that are constant over the population
-(decided by one aggregate row read back to the driver, a bounded read).
+(decided by one aggregate row read back to the Spark driver, a bounded read).
 """
 
 from __future__ import annotations
