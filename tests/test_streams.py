@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import conversations, quality
@@ -97,3 +99,31 @@ def test_streamed_slots_equal_batch_replay(spark, sf_tiny):
 def test_alert_month_is_a_date(spark, sf_tiny):
     rows = ledger.stream_bounce_alerts(spark, sf_tiny).collect()
     assert all(isinstance(r["alert_month"], dt.date) for r in rows)
+
+
+def test_restart_picks_up_new_files_exactly_once(spark, sf_tiny, scratch_dir):
+    # A feed folder whose ledger arrives in three files, in ingestion order.
+    feed = os.path.join(scratch_dir, "arriving")
+    raw = spark.read.parquet(os.path.join(sf_tiny, "transaction_ledger.parquet"))
+    ordered = raw.withColumn("_k", F.ntile(3).over(Window.orderBy("ingested_at", "transaction_id")))
+    for name in ("customer_master",):
+        spark.read.parquet(os.path.join(sf_tiny, f"{name}.parquet")).write.parquet(
+            os.path.join(feed, f"{name}.parquet"))
+    target = os.path.join(feed, "transaction_ledger.parquet")
+    ordered.where("_k = 1").drop("_k").coalesce(1).write.parquet(os.path.join(target, "part=1"))
+    first = ledger.stream_ledger_ingest(spark, feed).count()
+    cash_first = ledger.stream_monthly_cashflow(spark, feed).count()
+    assert first == ordered.where("_k = 1").count() and cash_first > 0
+    for k in (2, 3):
+        ordered.where(f"_k = {k}").drop("_k").coalesce(1).write.parquet(os.path.join(target, f"part={k}"))
+    got = ledger.stream_ledger_ingest(spark, feed)
+    _same(got, quality.load_transaction_ledger(spark, sf_tiny))
+    cash = ledger.stream_monthly_cashflow(spark, feed)
+    led = Inputs(spark, sf_tiny).ledger.where("date is not null")
+    amt = F.col("amount")
+    want = led.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.coalesce(F.sum(F.when(amt > 0, amt)), F.lit(0)).cast("decimal(18,2)").alias("credit_sum"),
+        F.coalesce(F.sum(F.when(amt < 0, -amt)), F.lit(0)).cast("decimal(18,2)").alias("debit_sum"))
+    want = want.withColumn("net_flow", (F.col("credit_sum") - F.col("debit_sum")).cast("decimal(18,2)"))
+    _same(cash, want)
