@@ -150,7 +150,8 @@ def isolation_flags_from(scores: DataFrame, model_path: str | None = None) -> Da
 
 
 def _forest_path(spark: SparkSession, base: str) -> str:
-    tag = sinks.input_tag(spark, base, ["transaction_ledger"])
+    settings = f"{FOREST_TREES}-{FOREST_SAMPLE}-{FOREST_SEED}"
+    tag = sinks.input_tag(spark, base, ["transaction_ledger"]) + "-" + sinks.text_tag(settings)
     return sinks.run_folder(spark, "models/isolation_forest", tag)
 
 

@@ -93,6 +93,11 @@ def run_folder(spark: SparkSession, job: str, tag: str, root: str | None = None)
     return f"{output_root(spark, root)}/{job}/{tag}"
 
 
+def text_tag(text: str) -> str:
+    """Short fingerprint of a text (for example model settings)."""
+    return hashlib.sha1(text.encode()).hexdigest()[:8]
+
+
 def input_tag(spark: SparkSession, base: str, feeds: list[str]) -> str:
     """Short fingerprint of feed files (path, length, modification time).
 
