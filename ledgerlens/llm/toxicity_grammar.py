@@ -12,10 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, written
@@ -128,11 +129,12 @@ def clause_events(docs: DataFrame) -> DataFrame:
 UNTRAINED = (-3.5, [2.5] * len(EVENTS) + [0.0, 2.0])
 
 
-def inputs() -> list:
+def inputs(events: list[Column] | None = None) -> list[Column]:
     """What the score is made of: events of each kind, whether there is any,
     and whether there are several."""
-    counts = [F.log1p(F.col(f"e{k}").cast("double")) for k in range(len(EVENTS))]
-    total = sum((F.col(f"e{k}") for k in range(1, len(EVENTS) - 1)), F.col("e0"))
+    events = events or [F.col(f"e{k}") for k in range(len(EVENTS))]
+    counts = [F.log1p(e.cast("double")) for e in events]
+    total = sum(events[1:-1], events[0])
     return [*counts, (total > 0).cast("double"), (total > 1).cast("double")]
 
 
@@ -149,7 +151,12 @@ def learn_weights(events: DataFrame, labels: DataFrame) -> tuple[float, list[flo
     return float(model.intercept), [float(w) for w in model.coefficients]
 
 
-def held_out() -> F.Column:
+def score_of(model: tuple[float, list[float]], events: list[Column] | None = None) -> Column:
+    total = sum((F.lit(w) * x for w, x in zip(model[1], inputs(events))), F.lit(model[0]))
+    return 1 / (1 + F.exp(-total))
+
+
+def held_out() -> Column:
     """Documents whose labels are never learned from: a fifth, by id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -164,12 +171,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty; repeated rows and null ids are kept; other columns are ignored.
     """
     events = written(clause_events(docs), "toxicity_events").withColumn("held_out", held_out())
-    intercept, weights = learn_weights(events.where("not held_out"), labels)
-    total = sum((F.lit(w) * x for w, x in zip(weights, inputs())), F.lit(intercept))
-    return (events.select("doc_id", "held_out", (1 / (1 + F.exp(-total))).alias("score"))
+    model = learn_weights(events.where("not held_out"), labels)
+    return (events.select("doc_id", "held_out", score_of(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with weights learned as
+    in ``score_toxicity``. Rows are judged where they are, not joined by id."""
+    model = learn_weights(clause_events(docs).where(~held_out()), labels)
+
+    @F.pandas_udf("array<long>")
+    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        events = grammar()
+        for batch in texts:
+            yield pd.Series([events(t) for t in batch], dtype=object)
+
+    judged = docs.select(F.struct("*").alias("row"), count(docs["text"]).alias("events"))
+    return judged.where(score_of(model, [F.col("events")[k] for k in range(len(EVENTS))]) < limit).select("row.*")
+
+
 def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
 

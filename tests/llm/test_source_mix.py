@@ -62,3 +62,18 @@ def test_slots_spread_over_shards(spark):
     got = source_mix.slots(goals, 10, 8, 1, chunk=100).collect()
     assert sum(r.n_words for r in got) == 25_000 and set(Counter(r.block for r in got).values()) == {2, 3}
     assert all(250 < n < 380 for n in Counter(r.shard for r in got).values())
+
+
+def test_mixed_documents_hold_the_taken_words(spark):
+    rows = [(k, " ".join(f"w{k}.{j}" for j in range(k % 90)), "abcd"[k % 4] if k % 7 else None, "x", "y") for k in range(200)] + [(1, "w1.0", "b", "x", "y")]
+    table = spark.createDataFrame(rows, DOCS)
+    got = source_mix.mixed_documents(table, block=16)
+    assert got.columns == table.columns
+    taken, wanted = Counter(), Counter()
+    for r in got.collect():
+        words = r.text.split()
+        taken[r.doc_id] += len(words)
+        assert words == sorted(words, key=lambda w: int(w.split(".")[1])) and {w.split(".")[0] for w in words} == {f"w{r.doc_id}"}
+    for r in source_mix.mixed_amounts(table, block=16).collect():
+        wanted[r.doc_id] += r.taken
+    assert taken == +wanted
