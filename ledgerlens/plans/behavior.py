@@ -30,7 +30,7 @@ EVENT_COUNTS = {
 # Loan products in tie-break order for the dominant product.
 PRODUCTS = ["personal", "home", "auto", "mortgage"]
 # End of the behaviour window: days since the last login count up to it.
-BEHAVIOR_END = dt.datetime(2025, 6, 30)
+BEHAVIOR_END = dt.datetime(2025, 6, 30, tzinfo=dt.UTC)
 # Weights of the engagement score: ln(1 + count) per event kind, ln(1 + mean session).
 ENGAGEMENT_WEIGHTS = {"login_count": 0.20, "calculator_count": 0.25, "page_view_count": 0.20,
                       "chat_count": 0.15, "sms_click_count": 0.10}

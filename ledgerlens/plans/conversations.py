@@ -1,26 +1,17 @@
 """Jobs over the assistant's chat turns: intents, extracted values,
 language choice, intent mix, guardrail audit and loan-slot filling.
 
-Per-message readings are JVM expressions over each user turn. Language
-choice is found with two aggregations (earliest valid choice per
-conversation, then the turns up to it) instead of collecting a
-conversation. Slot filling is a sequential dialogue: conversations are
-hash-partitioned and sorted by turn, and each task walks its rows in order
-keeping one small state per conversation, so a long conversation streams
-through memory instead of being collected.
+Per-message readings are JVM expressions over each user turn. What depends on
+the order of turns (language choice, loan slots) is found by grouped minima
+over (turn, time) instead of collecting a conversation.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, field
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlens.functions import chat
+from ledgerlens.functions import chat, requests
 from ledgerlens.plans.portfolio import Portfolio, assistant_loan_offer
 from ledgerlens.sources.tables import Inputs
 
@@ -58,62 +49,41 @@ def consent_detection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def amount_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """Money amount typed in each user message (whole rupees)."""
+    """Money amount typed in each user message, in rupees."""
     u = user_turns(Inputs(spark, base).chats)
-    a = chat.amount(F.col("text"))
+    a = requests.amount(F.col("text"))
     return u.select("conv_id", "turn", "text", a.alias("amount"), a.isNotNull().alias("found"))
 
 
 def loan_purpose_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """Loan purpose stated, or implied by a money request without 'loan'."""
+    """What a loan is for, and whether the message speaks of a loan or only implies one."""
     u = user_turns(Inputs(spark, base).chats)
-    stated = chat.stated_purpose(F.col("text"))
-    implied = chat.implied_purpose(F.col("text"))
-    return u.select("conv_id", "turn", "text", F.coalesce(stated, implied).alias("purpose"),
-                    F.when(stated.isNotNull(), "stated").when(implied.isNotNull(), "implied")
-                    .alias("source"))
+    purpose = requests.purpose(F.col("text"))
+    source = F.when(purpose.isNotNull(), F.when(requests.mentions(F.col("text"), "loan"), "stated").otherwise("implied"))
+    return u.select("conv_id", "turn", "text", purpose.alias("purpose"), source.alias("source"))
 
 
 def quote_request_detection(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each user message asks for a loan quote or EMI."""
+    """Whether each user message asks what a loan would cost."""
     u = user_turns(Inputs(spark, base).chats)
-    return u.select("conv_id", "turn", "text", chat.quote_request(F.col("text")).alias("quote_request"))
+    return u.select("conv_id", "turn", "text", requests.asks_quote(F.col("text")).alias("quote_request"))
 
 
 def service_intents(spark: SparkSession, base: str) -> DataFrame:
-    """Banking-service intent of each user message (null when none)."""
+    """Banking service each user message is about (null when none)."""
     u = user_turns(Inputs(spark, base).chats)
-    return u.select("conv_id", "turn", "text", chat.service_intent(F.col("text")).alias("service_intent"))
+    return u.select("conv_id", "turn", "text", requests.service(F.col("text")).alias("service_intent"))
 
 
 def keyword_intent_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Keyword relevance of each message to each loan category, softmax
-    confidences, best category (confidence floored at 0.92 when its
-    keywords matched)."""
+    """Keyword points of each message for every service, and the services'
+    confidences (softmax of the points). All services of a message are scored
+    in its own row, so nothing is shuffled for it."""
     u = user_turns(Inputs(spark, base).chats)
-    cats = list(chat.SCORE_KEYWORDS)
-    scored = u.select("conv_id", "turn", "text", *[
-        chat.keyword_score(F.col("text"), chat.SCORE_KEYWORDS[c]).alias(c) for c in cats])
-    long = scored.unpivot(["conv_id", "turn", "text"], cats, "category", "keyword_score")
-    z = F.exp(F.col("keyword_score") * chat.SCORE_SCALE
-              - F.max(F.col("keyword_score") * chat.SCORE_SCALE).over(_by_message()))
-    prob = z / F.sum(z).over(_by_message())
-    ranked = long.select("*", prob.alias("probability")).select(
-        "*", F.row_number().over(_by_message().orderBy(F.col("probability").desc(),
-                                                       F.array_position(F.array(*map(F.lit, cats)),
-                                                                        F.col("category"))))
-        .alias("_r"))
-    best = F.col("_r") == 1
-    conf = F.when(F.col("keyword_score") > 0,
-                  F.greatest(F.col("probability"), F.lit(chat.KEYWORD_CONFIDENCE_FLOOR))) \
-        .otherwise(F.col("probability"))
-    return ranked.select("conv_id", "turn", "text", "category", "keyword_score", "probability",
-                         best.alias("best"),
-                         F.when(best, F.round(conf, 3)).alias("confidence"))
-
-
-def _by_message():
-    return Window.partitionBy("conv_id", "turn", "text")
+    total = F.aggregate("points", F.lit(0.0), lambda a, p: a + F.exp(p["points"]))
+    scored = u.select("conv_id", "turn", "text", requests.service_points(F.col("text")).alias("points"))
+    return (scored.select("conv_id", "turn", "text", total.alias("total"), F.explode("points").alias("p"))
+            .select("conv_id", "turn", "text", F.col("p.service").alias("intent"), F.col("p.points").alias("keyword_score"), (F.exp("p.points") / F.col("total")).alias("confidence")))
 
 
 # ---------------------------------------------------------------- language
@@ -182,150 +152,56 @@ def guardrail_audit(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(offered & (level == "high")).alias("violations"))
 
 
-# ------------------------------------------------------------ slot filling
-
-SLOTS = ["income", "purpose", "amount", "consent"]
-
-
-@dataclass
-class Dialogue:
-    """State of one conversation's loan application."""
-
-    mode: str = "general"
-    step: int = 0
-    slots: dict = field(default_factory=dict)
-    finished: bool = False
-    status: str = "not_started"
-    turns: int = 0
-    applications: int = 0
-    retries: int = 0
-    service_questions: int = 0
-    quote_requests: int = 0
-    customer_id: str | None = None
-
-    def _advance(self) -> None:
-        while self.step < len(SLOTS) and SLOTS[self.step] in self.slots:
-            self.step += 1
-        if self.step >= len(SLOTS):
-            self.finished, self.mode, self.status = True, "general", "completed"
-
-    def reply(self, t: dict) -> None:
-        """Take one user turn (its precomputed readings)."""
-        self.turns += 1
-        if t.get("customer_id") and not self.customer_id:
-            self.customer_id = t["customer_id"]
-        intent, implied = t.get("service"), t.get("implied")
-        purpose_hint = None
-        if implied and not intent:
-            intent, purpose_hint = "apply_loan", implied
-        if t.get("quote"):
-            self.quote_requests += 1
-            return
-        if self.mode == "loan" and not self.finished:
-            if intent and intent != "apply_loan":
-                self.service_questions += 1
-                return
-            slot = SLOTS[self.step]
-            value = {"income": t.get("amount"), "purpose": t.get("purpose"),
-                     "amount": t.get("amount"), "consent": t.get("consent")}[slot]
-            if value is None or (not isinstance(value, (bool, str)) and pd.isna(value)):
-                self.retries += 1
-                return
-            if slot in ("income", "amount"):
-                value = int(value)
-            elif slot == "consent":
-                value = bool(value)
-            self.slots[slot] = value
-            self.step += 1
-            if slot == "consent" and value is False:
-                self.finished, self.mode, self.status = True, "general", "declined"
-                return
-            self._advance()
-            return
-        if intent == "apply_loan":
-            self.mode, self.step, self.slots, self.finished = "loan", 0, {}, False
-            self.applications += 1
-            self.status = "in_progress"
-            if purpose_hint:
-                self.slots["purpose"] = purpose_hint
-            self._advance()
-            return
-        if intent:
-            self.service_questions += 1
-
-    def row(self, conv_id) -> dict:
-        s = self.slots
-        return {"conv_id": conv_id, "customer_id": self.customer_id, "status": self.status,
-                "income": s.get("income"), "purpose": s.get("purpose"), "amount": s.get("amount"),
-                "consent": s.get("consent"), "user_turns": self.turns,
-                "applications": self.applications, "retries": self.retries,
-                "service_questions": self.service_questions, "quote_requests": self.quote_requests}
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> Dialogue:
-        return cls(**json.loads(text))
-
-
-SLOT_SCHEMA = T.StructType([
-    T.StructField("conv_id", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("income", T.LongType()),
-    T.StructField("purpose", T.StringType()),
-    T.StructField("amount", T.LongType()),
-    T.StructField("consent", T.BooleanType()),
-    T.StructField("user_turns", T.LongType()),
-    T.StructField("applications", T.LongType()),
-    T.StructField("retries", T.LongType()),
-    T.StructField("service_questions", T.LongType()),
-    T.StructField("quote_requests", T.LongType()),
-])
+# ------------------------------------------------------------ loan slots
+
+#: The slots of a loan application in the order they are asked for, and the
+#: reading that fills each.
+SLOTS = {"income": "amount", "purpose": "purpose", "amount": "amount", "consent": "consent"}
+READINGS = "conv_id long, turn int, sent_at timestamp, loan boolean, service string, amount double, purpose string, consent boolean, text_key long"
 
 
 def turn_readings(chats: DataFrame) -> DataFrame:
-    """User turns with every reading the dialogue needs (JVM-side)."""
-    u = user_turns(chats)
+    """What each user message says that matters for a loan application."""
     text = F.col("text")
-    return u.select("conv_id", "turn", "sent_at", "text", "customer_id",
-                    chat.service_intent(text).alias("service"),
-                    chat.implied_purpose(text).alias("implied"),
-                    chat.quote_request(text).alias("quote"),
-                    chat.amount(text).alias("amount"),
-                    chat.stated_purpose(text).alias("purpose"),
-                    chat.consent(text).alias("consent"))
-
-
-def _fold_sorted(batches):
-    """Walk rows sorted by (conv_id, turn); emit one row per conversation."""
-    current, state = None, None
-    out = []
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            if rec["conv_id"] != current:
-                if state is not None:
-                    out.append(state.row(current))
-                current, state = rec["conv_id"], Dialogue()
-            state.reply(rec)
-        if len(out) >= 1000:
-            yield pd.DataFrame(out, columns=SLOT_SCHEMA.fieldNames())
-            out = []
-    if state is not None:
-        out.append(state.row(current))
-    if out:
-        yield pd.DataFrame(out, columns=SLOT_SCHEMA.fieldNames())
-
-
-def slot_filling_from(chats: DataFrame, partitions: int | None = None) -> DataFrame:
-    r = turn_readings(chats)
-    n = partitions or int(chats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = r.repartition(n, "conv_id").sortWithinPartitions("conv_id", "turn", "sent_at", "text")
-    return ordered.mapInPandas(_fold_sorted, SLOT_SCHEMA)
+    return (chats.where((F.col("role") == "user") & text.isNotNull())
+            .select("conv_id", "turn", "sent_at", requests.mentions(text, "loan", "borrow").alias("loan"), requests.service(text).alias("service"),
+                    requests.amount(text).alias("amount"), requests.purpose(text).alias("purpose"), chat.consent(text).alias("consent"), F.xxhash64(text).alias("text_key")))
+
+
+def fill_slots(readings: DataFrame) -> DataFrame:
+    """One row per conversation that asks for a loan: the slots, how often the
+    customer had to be asked again (retries), how many messages were about
+    another service (interruptions), and the state of the application.
+
+    An application begins with the first message that speaks of a loan. Each
+    slot takes the first fitting message after the one that filled the slot
+    before it; a purpose named when asking for the loan counts as well. Each
+    step is a grouped minimum, so a long conversation is never held in one place.
+    """
+    place = F.struct("turn", "sent_at", "text_key")
+    turns = readings.dropDuplicates(["conv_id", "turn", "sent_at", "text_key"]).withColumn("place", place)
+    found = turns.where("loan").groupBy("conv_id").agg(F.min(F.struct("place", "purpose")).alias("begin"))
+    found = found.select("conv_id", F.col("begin.place").alias("begin"), F.col("begin.place").alias("last"), F.col("begin.purpose").alias("asked_for"))
+    for slot, reading in SLOTS.items():
+        fits = turns.where(F.col(reading).isNotNull()).select("conv_id", "place", F.col(reading).alias("value"))
+        first = (fits.join(found.select("conv_id", "last"), "conv_id").where("place > last").groupBy("conv_id")
+                 .agg(F.min(F.struct("place", "value")).alias("next")))
+        known = F.col("asked_for").isNotNull() if slot == "purpose" else F.lit(False)
+        reached = F.when(known, F.col("last")).otherwise(F.col("next.place"))
+        value = F.when(known, F.col("asked_for")).otherwise(F.col("next.value")) if slot == "purpose" else F.col("next.value")
+        # A slot that stays open leaves nothing after it to be filled.
+        found = found.join(first, "conv_id", "left").withColumn(slot, value).withColumn("last", reached).drop("next")
+        found = found.withColumn(f"{slot}_at", F.col("last"))
+    filled = F.array(*(F.col(f"{slot}_at") for slot in SLOTS))
+    during = turns.select("conv_id", "place", "service").join(found.select("conv_id", "begin", "last", filled.alias("filled")), "conv_id")
+    during = during.where((F.col("place") > F.col("begin")) & (F.col("last").isNull() | (F.col("place") <= F.col("last"))) & ~F.coalesce(F.array_contains("filled", F.col("place")), F.lit(False)))
+    other = F.col("service").isNotNull() & ~F.col("service").isin("new_loan", "loan_rates")
+    counts = during.groupBy("conv_id").agg(F.count_if(~other | F.col("service").isNull()).alias("retries"), F.count_if(other).alias("interruptions"))
+    state = F.when(F.col("consent"), "complete").when(~F.col("consent"), "declined").otherwise("open")
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return found.join(counts, "conv_id", "left").select("conv_id", *SLOTS, zero("retries"), zero("interruptions"), state.alias("state"))
 
 
 def conversation_slot_filling(spark: SparkSession, base: str) -> DataFrame:
-    """Loan-application slots filled per conversation, turn by turn, with
-    retries, service interruptions and declines."""
-    return slot_filling_from(Inputs(spark, base).chats)
+    """Loan-application slots of every conversation that asks for a loan."""
+    return fill_slots(turn_readings(Inputs(spark, base).chats))

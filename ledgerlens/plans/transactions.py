@@ -24,8 +24,8 @@ CHANNELS = ["UPI", "NEFT", "ECS"]
 
 # Observation window of the monthly features: from the first instant of
 # 2024 up to and including midnight starting 31 May 2025.
-FEATURE_START = dt.datetime(2024, 1, 1)
-FEATURE_END = dt.datetime(2025, 5, 31)
+FEATURE_START = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
+FEATURE_END = dt.datetime(2025, 5, 31, tzinfo=dt.UTC)
 # Snapshot window (7 months) and its late and early three-month spans.
 SNAPSHOT_FIRST = dt.date(2024, 7, 1)
 SNAPSHOT_LAST = dt.date(2025, 1, 1)
@@ -34,6 +34,9 @@ FIRST3_TO = dt.date(2024, 9, 1)
 
 # Monthly signals summarised by the snapshot.
 SNAPSHOT_TARGETS = ["txn_count", "net_flow", "savings_rate", "salary_sum", "emi_to_income"]
+# Further signals of the snapshot feature table.
+OTHER_TARGETS = ["credit_sum", "debit_sum", "emi_sum", "rent_sum", "discretionary_sum", "bounce_count", "salary_share",
+                 "discretionary_ratio", "upi_share"]
 
 
 def _dbl(col: Column) -> Column:
@@ -133,14 +136,14 @@ def _month_x(month: Column) -> Column:
     return F.unix_micros(month.cast("timestamp")) / F.lit(1e15)
 
 
-def snapshot_trends_from(monthly: DataFrame) -> DataFrame:
+def snapshot_trends_from(monthly: DataFrame, targets: list[str] = SNAPSHOT_TARGETS) -> DataFrame:
     """Per-customer mean, spread, early/late means, momentum and slope."""
     w = _in_snapshot(monthly)
     late = F.col("month") >= F.lit(LAST3_FROM)
     early = F.col("month") <= F.lit(FIRST3_TO)
     x = _month_x(F.col("month"))
     aggs = []
-    for t in SNAPSHOT_TARGETS:
+    for t in targets:
         y = _dbl(F.col(t))
         aggs += [
             F.avg(y).alias(f"{t}_mean_7"),
@@ -151,7 +154,7 @@ def snapshot_trends_from(monthly: DataFrame) -> DataFrame:
         ]
     g = w.groupBy("customer_id").agg(*aggs)
     cols = ["customer_id"]
-    for t in SNAPSHOT_TARGETS:
+    for t in targets:
         cols += [f"{t}_mean_7", f"{t}_std_7", f"{t}_last3", f"{t}_first3",
                  (F.col(f"{t}_last3") - F.col(f"{t}_first3")).alias(f"{t}_momentum"),
                  f"{t}_slope_7"]
@@ -212,5 +215,5 @@ def salary_regularity(spark: SparkSession, base: str) -> DataFrame:
 
 def txn_snapshot_features(monthly: DataFrame) -> DataFrame:
     """The snapshot feature table: trends joined with regularity columns."""
-    return snapshot_trends_from(monthly).join(salary_regularity_from(monthly),
+    return snapshot_trends_from(monthly, SNAPSHOT_TARGETS + OTHER_TARGETS).join(salary_regularity_from(monthly),
                                               "customer_id", "full")

@@ -1,42 +1,24 @@
 """Loan-slot filling as chat turns arrive.
 
-The dialogue state of each conversation (the same state machine as the
-batch job) lives in ``applyInPandasWithState`` keyed by conversation, so it
-survives between micro-batches and, through the checkpoint, restarts. Each
-batch's turns of a conversation are applied in turn order.
+Each arriving message is reduced to its readings (a few values, no text), which
+an exactly-once sink keeps across batches and restarts. The slots follow from
+all readings so far by the rule of the batch job, so a late turn changes them
+as if it had come in time.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlens.plans.conversations import SLOT_SCHEMA, Dialogue, turn_readings
-from ledgerlens.streaming.common import (read_feed_stream, read_upserts, run_to_end,
-                                         stream_folder, upsert_log_writer)
-
-DIALOGUE_STATE = T.StructType([T.StructField("dialogue", T.StringType())])
-
-
-def _advance(key, batches, state):
-    d = Dialogue.from_json(state.get[0]) if state.exists else Dialogue()
-    turns = pd.concat(list(batches), ignore_index=True)
-    for rec in turns.sort_values(["turn", "sent_at"], kind="stable").to_dict("records"):
-        d.reply(rec)
-    state.update((d.to_json(),))
-    yield pd.DataFrame([d.row(key[0])], columns=SLOT_SCHEMA.fieldNames())
+from ledgerlens.plans.conversations import READINGS, fill_slots, turn_readings
+from ledgerlens.streaming.common import read_feed_stream, run_to_end, stream_folder
 
 
 def stream_conversation_slots(spark: SparkSession, base: str) -> DataFrame:
     """Current loan-application slots per conversation, kept across batches."""
     root = stream_folder(spark, "conversation_slots", base)
-    readings = turn_readings(read_feed_stream(spark, base, "chat_turns"))
-    slots = readings.groupBy("conv_id").applyInPandasWithState(
-        _advance, SLOT_SCHEMA, DIALOGUE_STATE, "update", GroupStateTimeout.NoTimeout)
-    q = (slots.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{root}/upserts"))
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
-         .queryName("conversation_slots").start())
+    q = (turn_readings(read_feed_stream(spark, base, "chat_turns")).writeStream.format("parquet")
+         .option("checkpointLocation", f"{root}/readings_checkpoint").option("path", f"{root}/readings")
+         .trigger(availableNow=True).queryName("conversation_slots").start())
     run_to_end(q)
-    return read_upserts(spark, f"{root}/upserts", ["conv_id"], SLOT_SCHEMA)
+    return fill_slots(spark.read.schema(READINGS).parquet(f"{root}/readings"))

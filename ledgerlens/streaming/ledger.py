@@ -5,21 +5,16 @@
 * ``stream_monthly_cashflow`` keeps (customer, month) totals in streaming
   aggregation state (no watermark, so late lines always count) and upserts
   each batch's changed totals.
-* ``stream_bounce_alerts`` and ``stream_savings_drop_alerts`` keep, per
-  customer, a small map of month -> counters in ``applyInPandasWithState``
-  and re-evaluate the alert rule whenever that customer's months change,
-  so a late line can move an alert earlier.
+* ``stream_bounce_alerts`` and ``stream_savings_drop_alerts`` keep monthly
+  counts per customer in the same way and derive the alerts from the current
+  months, so late lines can move or withdraw an alert.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.sources.tables import LEDGER_TYPED, type_ledger
 from ledgerlens.streaming.common import (read_feed_stream, read_upserts, run_to_end,
@@ -70,104 +65,67 @@ def stream_monthly_cashflow(spark: SparkSession, base: str) -> DataFrame:
     return read_upserts(spark, f"{root}/upserts", ["customer_id", "month"], CASHFLOW_SCHEMA)
 
 
-# ------------------------------------------------------------ alert state
-
-def month_counters(ledger_stream: DataFrame) -> DataFrame:
-    """Narrow per-line rows for the alert state: customer, month, whether
-    the line is a bounce, and its amount in whole paise (exact sums)."""
-    led = type_ledger(ledger_stream).where(F.col("date").isNotNull())
-    cents = (F.col("amount") * 100).cast("long")
-    return led.select(
-        "customer_id", F.col("month").cast("string").alias("month"),
-        (F.col("true_category") == "bounce").cast("int").alias("bounce"),
-        F.when(cents > 0, cents).otherwise(F.lit(0)).alias("credit"),
-        F.when(cents < 0, -cents).otherwise(F.lit(0)).alias("debit"))
-
-
-def _merge_months(state, batches) -> dict:
-    months = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        g = pdf.groupby("month").agg({"bounce": "sum", "credit": "sum", "debit": "sum"})
-        for month, r in g.iterrows():
-            m = months.setdefault(month, [0, 0, 0])
-            m[0] += int(r["bounce"])
-            m[1] += int(r["credit"])
-            m[2] += int(r["debit"])
-    state.update((json.dumps(months),))
-    return months
-
-
-def bounce_alert(months: dict) -> tuple[str, int] | None:
-    """Earliest month whose bounces plus those of the up to two preceding
-    months with rows reach 2."""
-    order = sorted(months)
-    for i, m in enumerate(order):
-        total = sum(months[x][0] for x in order[max(0, i - 2): i + 1])
-        if total >= 2:
-            return m, total
-    return None
+# ---------------------------------------------------------------- alerts
 
+MONTHS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("bounces", T.LongType()),
+    T.StructField("credit_sum", T.DecimalType(28, 2)),
+    T.StructField("debit_sum", T.DecimalType(28, 2)),
+])
 
-def savings_alert(months: dict) -> tuple[str, float] | None:
-    """Later month of the earliest pair of consecutive months (with rows)
-    whose savings rate is below -10 %."""
-    order = sorted(months)
-
-    def rate(m: str) -> float:
-        c, d = months[m][1] / 100.0, months[m][2] / 100.0
-        return (c - d) / (c + 1)
 
-    for a, b in zip(order, order[1:]):
-        if rate(a) < -0.1 and rate(b) < -0.1:
-            return b, rate(b)
-    return None
+def alert_months(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """Bounces and money in and out per customer and month, kept current as
+    lines arrive. Spark adds lines up before its shuffle and keeps one row per
+    customer and month in state, so a busy account costs no more than others."""
+    root = stream_folder(spark, job, base)
+    led = type_ledger(read_feed_stream(spark, base, "transaction_ledger")).where(F.col("date").isNotNull())
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+    amt = F.col("amount")
+    months = led.groupBy("customer_id", "month").agg(
+        F.count_if(F.col("true_category") == "bounce").alias("bounces"),
+        total(F.when(amt > 0, amt)).alias("credit_sum"), total(F.when(amt < 0, -amt)).alias("debit_sum"))
+    q = (months.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{root}/months"))
+         .option("checkpointLocation", f"{root}/months_checkpoint").trigger(availableNow=True)
+         .queryName(job).start())
+    run_to_end(q)
+    return read_upserts(spark, f"{root}/months", ["customer_id", "month"], MONTHS_SCHEMA)
 
 
-STATE_SCHEMA = T.StructType([T.StructField("months", T.StringType())])
-BOUNCE_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("alert_month", T.DateType()),
-    T.StructField("bounces_3m", T.LongType()),
-])
-SAVINGS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("alert_month", T.DateType()),
-    T.StructField("savings_rate", T.DoubleType()),
-])
+def by_month() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("month")
 
 
-def _alert_fn(rule, schema: T.StructType):
-    value_name = schema.fields[2].name
+def earliest(alerts: DataFrame, value: str) -> DataFrame:
+    first = alerts.groupBy("customer_id").agg(F.min(F.struct("month", value)).alias("first"))
+    return first.select("customer_id", F.col("first.month").alias("alert_month"), F.col(f"first.{value}").alias(value))
 
-    def fn(key, batches, state):
-        months = _merge_months(state, batches)
-        hit = rule(months)
-        if hit is not None:
-            yield pd.DataFrame({"customer_id": [key[0]],
-                                "alert_month": [pd.Timestamp(hit[0]).date()],
-                                value_name: [hit[1]]})
 
-    return fn
+def bounce_alerts(months: DataFrame) -> DataFrame:
+    """Earliest month whose bounces plus those of the up to two preceding
+    months with rows reach 2."""
+    recent = F.sum("bounces").over(by_month().rowsBetween(-2, 0))
+    return earliest(months.withColumn("bounces_3m", recent).where("bounces_3m >= 2"), "bounces_3m")
 
 
-def _alert_stream(spark: SparkSession, base: str, job: str, rule, schema: T.StructType) -> DataFrame:
-    root = stream_folder(spark, job, base)
-    rows = month_counters(read_feed_stream(spark, base, "transaction_ledger"))
-    alerts = rows.groupBy("customer_id").applyInPandasWithState(
-        _alert_fn(rule, schema), schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    q = (alerts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{root}/upserts"))
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
-         .queryName(job).start())
-    run_to_end(q)
-    return read_upserts(spark, f"{root}/upserts", ["customer_id"], schema)
+def savings_alerts(months: DataFrame) -> DataFrame:
+    """Later month of the earliest pair of consecutive months (with rows)
+    whose savings rate is below -10 %."""
+    credit, debit = F.col("credit_sum").cast("double"), F.col("debit_sum").cast("double")
+    rated = months.withColumn("savings_rate", (credit - debit) / (credit + 1))
+    before = rated.withColumn("before", F.lag("savings_rate").over(by_month()))
+    return earliest(before.where("savings_rate < -0.1 and before < -0.1"), "savings_rate")
 
 
 def stream_bounce_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Bounce-spike alert per customer: bounces of three consecutive
-    recorded months reaching two."""
-    return _alert_stream(spark, base, "bounce_alerts", bounce_alert, BOUNCE_SCHEMA)
+    """Bounce-spike alert per customer: bounces of three consecutive recorded
+    months reaching two. Alerts follow from the current months, so late lines
+    can move or withdraw one."""
+    return bounce_alerts(alert_months(spark, base, "bounce_alerts"))
 
 
 def stream_savings_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert when savings stay below -10 % for two consecutive recorded months."""
-    return _alert_stream(spark, base, "savings_drop_alerts", savings_alert, SAVINGS_SCHEMA)
+    return savings_alerts(alert_months(spark, base, "savings_drop_alerts"))

@@ -127,3 +127,27 @@ def test_restart_picks_up_new_files_exactly_once(spark, sf_tiny, scratch_dir):
         F.coalesce(F.sum(F.when(amt < 0, -amt)), F.lit(0)).cast("decimal(18,2)").alias("debit_sum"))
     want = want.withColumn("net_flow", (F.col("credit_sum") - F.col("debit_sum")).cast("decimal(18,2)"))
     _same(cash, want)
+
+
+def test_late_lines_move_and_withdraw_alerts(spark, scratch_dir):
+    # Ledger lines made up for the test, arriving in three files.
+    feed = os.path.join(scratch_dir, "late")
+    target = os.path.join(feed, "transaction_ledger.parquet")
+    columns = ("customer_id string, transaction_id string, date string, amount string, direction string, channel string, "
+               "narration_raw string, true_category string, ingested_at timestamp")
+
+    def arrive(part: int, lines: list[tuple]) -> None:
+        rows = [(c, f"t{part}.{k}", f"{month}-10 08:00:00", amount, "debit", "UPI", "x", kind, dt.datetime(2024, 9, part)) for k, (c, month, amount, kind) in enumerate(lines)]
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(os.path.join(target, f"part={part}"))
+
+    def alerts() -> tuple[dict, dict]:
+        return tuple({r[0]: (r[1].month, r[2]) for r in job(spark, feed).collect()} for job in (ledger.stream_bounce_alerts, ledger.stream_savings_drop_alerts))
+
+    arrive(1, [("a", "2024-05", "-10.00", "bounce"), ("a", "2024-07", "-10.00", "bounce"), ("b", "2024-03", "-50.00", "rent"), ("b", "2024-04", "-50.00", "rent")])
+    bounces, savings = alerts()
+    assert bounces == {"a": (7, 2)} and savings == {"a": (7, -10.0), "b": (4, -50.0)}
+    arrive(2, [("a", "2024-04", "-10.00", "bounce"), ("b", "2024-03", "500.00", "salary")])
+    bounces, savings = alerts()
+    assert bounces == {"a": (5, 2)} and savings == {"a": (5, -10.0)}  # one moved, one withdrawn
+    arrive(3, [("b", "2024-05", "-20.00", "rent")])
+    assert alerts() == ({"a": (5, 2)}, {"a": (5, -10.0), "b": (5, -20.0)})

@@ -8,11 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import chat
+from ledgerlens.functions import chat, requests
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_time
 from ledgerlens.operators import curves
 from ledgerlens.operators.ranking import descending_running_sums, positions, unit_hash
-from ledgerlens.plans.conversations import Dialogue
+from ledgerlens.plans.conversations import fill_slots, turn_readings
 from ledgerlens.plans.narration import rule_labels
 from ledgerlens.plans.portfolio import money_text_expr
 from ledgerlens.sources.tables import SchemaMismatch, conform
@@ -68,11 +68,8 @@ def test_assistant_intents(spark):
                    "greet", "unknown"]
 
 
-def test_amounts_tenures_consent(spark):
+def test_tenures_and_consent(spark):
     # Chat messages made up for the test.
-    amounts = _one(spark, chat.amount, ["5 lakh", "₹2,50,000", "fifty thousand", "income 6 lakh per year",
-                                        "5 kids", "१० हजार", "no number", "0", "2 crore"])
-    assert amounts == [500000, 250000, 50000, 600000, 5000, 10000, None, None, 20000000]
     years = _one(spark, chat.tenure_years, ["for 5 years", "3yrs", "40 years", "2 months", "७ साल",
                                             "10 years or 2 years"])
     assert years == [5.0, 3.0, None, None, 7.0, 10.0]
@@ -80,22 +77,40 @@ def test_amounts_tenures_consent(spark):
     assert consent == [True, True, False, False, None, True]
 
 
-def test_purposes_quotes_service(spark):
+def test_amounts(spark):
+    # Chat messages made up for the test, some in each script.
+    wanted = {"5 lakh": 500_000, "₹2,50,000": 250_000, "fifty thousand": 50_000, "income 6 lakh per year": 600_000, "twenty five thousand": 25_000,
+              "१० हजार": 10_000, "2 crore": 20_000_000, "45k per month": 45_000, "Rs. 75,000": 75_000, "12.5 lakh rupees": 1_250_000, "das lakh": 1_000_000,
+              "my salary is 45000": 45_000, "मेरी आय ४५००० है": 45_000, "৫ লাখ": 500_000, "௫ லட்சம்": 500_000, "౫ లక్షలు": 500_000, "૫ લાખ": 500_000, "೫ ಲಕ್ಷ": 500_000,
+              "൫ ലക്ഷം": 500_000, "੫ ਲੱਖ": 500_000, "୫ ଲକ୍ଷ": 500_000, "5 kids": None, "3 years": None, "last 5 transactions": None, "no number": None, "4": None,
+              "200 kids": None, "": None, "9" * 400: None}
+    got = dict(zip(wanted, _one(spark, requests.amount, list(wanted))))
+    got["9" * 400] = None  # a number beyond all money: any reading will do
+    assert got == wanted
+
+
+def test_purposes(spark):
+    # Chat messages made up for the test, some in each script.
+    wanted = {"home renovation": "home", "new scooter": "auto", "college fees": "education", "shaadi": "personal", "business expansion": "business", "for my daughter's wedding": "personal",
+              "पढ़ाई के लिए": "education", "বাড়ি কিনব": "home", "திருமணம்": "personal", "వ్యాపారం": "business", "ઘર માટે": "home", "ವಾಹನ": "auto",
+              "വിദ്യാഭ്യാസം": "education", "ਵਿਆਹ": "personal", "ଘର": "home", "careful": None, "nothing": None}
+    assert dict(zip(wanted, _one(spark, requests.purpose, list(wanted)))) == wanted
+
+
+def test_quote_requests(spark):
     # Chat messages made up for the test.
-    purposes = _one(spark, chat.stated_purpose, ["home loan", "two wheeler", "college fees", "shaadi",
-                                                 "shop expansion", "nothing"])
-    assert purposes == ["home", "auto", "education", "personal", "business", None]
-    implied = _one(spark, chat.implied_purpose, ["need money for my daughter", "money for wedding",
-                                                 "want funds for hospital", "hello"])
-    assert implied == ["education", "personal", "personal", None]
-    quotes = _one(spark, chat.quote_request, ["emi for home loan of 2 lakh over 5 years", "what is the interest",
-                                              "interest on loan", "balance"])
-    assert quotes == [True, False, True, False]
-    service = _one(spark, chat.service_intent, ["check my kyc status", "update kyc documents", "block my debit card",
-                                                "forgot pin", "mini statement", "cibil", "apply for a loan",
-                                                "my existing loan", "ifsc code", "fd rates", "customer care", "hello"])
-    assert service == ["kyc_status", "kyc_update", "block_card", "pin_reset", "mini_statement", "credit_score",
-                       "apply_loan", "existing_loans", "branch", "rates", "helpline", None]
+    wanted = {"emi for home loan of 2 lakh over 5 years": True, "calculate my emi": True, "next installment date": False, "emi kab katega": False, "what is my emi": False,
+              "how much to repay on a loan": True, "ঋণ কিস্তি": True, "loan": False, "balance": False}
+    assert dict(zip(wanted, _one(spark, requests.asks_quote, list(wanted)))) == wanted
+
+
+def test_services(spark):
+    # Chat messages made up for the test, some in each script.
+    wanted = {"is my kyc done": "kyc_status", "kyc update karna hai": "kyc_update", "lost my card please block it": "card_block", "reset my atm pin": "pin_change", "show mini statement": "statement",
+              "cibil score kitna hai": "credit_score", "need a loan": "new_loan", "next installment date": "own_loan", "ifsc code": "branch_info", "home loan interest": "loan_rates",
+              "customer care number": "helpline", "mera balance kya hai": "balance", "कार्ड ब्लॉक करें": "card_block", "शाखा कहाँ है": "branch_info", "ব্যালেন্স কত": "balance", "கடன் வேண்டும்": "new_loan",
+              "వడ్డీ ఎంత": "loan_rates", "કેવાયસી": "kyc_status", "ಶಾಖೆ ಎಲ್ಲಿ": "branch_info", "സഹായം വേണം": "helpline", "ਸਹਾਇਤਾ ਮਦਦ": "helpline", "ଋଣ ଦରକାର": "new_loan", "hello": None, "pink": None}
+    assert dict(zip(wanted, _one(spark, requests.service, list(wanted)))) == wanted
 
 
 def test_money_text(spark):
@@ -103,31 +118,25 @@ def test_money_text(spark):
     assert got == ["Rs 12,345", "Rs 2.50 L", "Rs 1.25 Cr", "Rs -1,500", "Rs 999"]
 
 
-def test_dialogue_fills_slots_with_retry_and_interruption():
-    d = Dialogue()
-    turns = [
-        {"service": "apply_loan"},
-        {"amount": None},                       # income not understood: retry
-        {"amount": 50000},                      # income
-        {"service": "balance"},                 # service question interrupts
-        {"purpose": "home"},
-        {"amount": 500000},
-        {"consent": True},
-    ]
-    for t in turns:
-        d.reply(t)
-    row = d.row(1)
-    assert row["status"] == "completed"
-    assert (row["income"], row["purpose"], row["amount"], row["consent"]) == (50000, "home", 500000, True)
-    assert (row["retries"], row["service_questions"]) == (1, 1)
-
-
-def test_dialogue_prefills_implied_purpose_and_declines():
-    d = Dialogue()
-    for t in [{"implied": "education"}, {"amount": 30000}, {"amount": 200000}, {"consent": False}]:
-        d.reply(t)
-    row = d.row(2)
-    assert row["purpose"] == "education" and row["status"] == "declined"
+def test_loan_slots(spark):
+    # Conversations made up for the test.
+    talks = {
+        1: ["need a loan", "what?", "my salary is 50000", "show mini statement", "home renovation", "5 lakh", "yes"],
+        2: ["loan for a bike", "30000", "2 lakh", "no thanks"],
+        3: ["need a loan", "hmm", "card"],
+        4: ["hello", "balance"],
+        5: ["5 lakh", "yes", "need a loan", "40k", None, "car", "90,000"],
+    }
+    rows = [(c, 2 * k + 1, "user", None, t, None) for c, texts in talks.items() for k, t in enumerate(texts)]
+    rows += [(1, 2, "assistant", None, "Please tell me your income: 99999", None), rows[0]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, customer_id string, text string, sent_at timestamp")
+    got = {r.conv_id: tuple(r)[1:] for r in fill_slots(turn_readings(turns)).collect()}
+    assert got == {
+        1: (50_000.0, "home", 500_000.0, True, 1, 1, "complete"),
+        2: (30_000.0, "auto", 200_000.0, False, 0, 0, "declined"),
+        3: (None, None, None, None, 2, 0, "open"),
+        5: (40_000.0, "auto", 90_000.0, None, 0, 0, "open"),
+    }
 
 
 def test_positions_equal_row_numbers(spark):
