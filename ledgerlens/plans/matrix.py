@@ -18,7 +18,7 @@ from ledgerlens.plans.profile import profile_features_from
 from ledgerlens.plans.segments import life_stage_from
 from ledgerlens.plans.stress import stress_scores_from
 from ledgerlens.plans.transactions import (monthly_features, salary_regularity_from,
-                                           snapshot_trends_from)
+                                           snapshot_trends_from, txn_snapshot_features)
 from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
 
@@ -44,7 +44,7 @@ def feature_tables(inp: Inputs) -> dict[str, DataFrame]:
     reg = salary_regularity_from(monthly)
     return {
         "profile": profile,
-        "snapshot": snap.join(reg, KEY, "full"),
+        "snapshot": txn_snapshot_features(monthly),
         "behavior": behavior_features_from(inp.customer_ids, inp.events),
         "life_stage": life_stage_from(profile, snap, reg),
         "stress": stress_scores_from(inp.customer_ids, monthly),

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import __version__
 from ledgerlens.session import checkpoint_root
 
 OUTPUT_CONF = "spark.ledgerlens.output.dir"
@@ -40,7 +41,9 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    shared = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    # The configured folder, not the one of this session below it, so that a later session finds what this one left.
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+              or checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir"))
     return shared.rstrip("/") + "/ledgerlens"
 
 
@@ -99,20 +102,24 @@ def text_tag(text: str) -> str:
 
 
 def input_tag(spark: SparkSession, base: str, feeds: list[str]) -> str:
-    """Short fingerprint of feed files (path, length, modification time).
+    """Short fingerprint of feed files (path, length, modification time), at
+    any depth and in either format, and of the library's version.
 
     Equal tags mean the same inputs, so a published output keyed by the tag
     can be reused; a changed feed gives a new tag. Metadata only.
     """
-    parts = [base.rstrip("/")]
+    parts = [base.rstrip("/"), __version__]
     for name in feeds:
-        path = f"{base.rstrip('/')}/{name}.parquet"
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            parts.append(f"{name}:absent")
-            continue
-        for st in fs.listStatus(p):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        for kind in ("parquet", "csv"):
+            fs, p = _fs(spark, f"{base.rstrip('/')}/{name}.{kind}")
+            if not fs.exists(p):
+                parts.append(f"{name}.{kind}:absent")
+                continue
+            files, found = fs.listFiles(p, True), []
+            while files.hasNext():
+                st = files.next()
+                found.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+            parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
