@@ -192,3 +192,16 @@ def test_point_lookups_read_one_customer(spark, sf_small):
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,CUST00000002)]" in plan
     st = portfolio.customer_statement(spark, sf_small, "CUST00000002").collect()
     assert len(st) == 3 and st[0]["date"] >= st[1]["date"] >= st[2]["date"]
+
+
+def test_care_approach_follows_the_alert_levels(spark, sf_tiny):
+    # The policy derives high alerts without the isolation forest; the full alert table must agree.
+    high = {r.customer_id for r in anomaly.anomaly_alert_levels(spark, sf_tiny).where("alert_level = 'high'").collect()}
+    policy = portfolio.loan_policy_decisions(spark, sf_tiny).collect()
+    assert {r.customer_id for r in policy if r.care_approach} == {r.customer_id for r in policy if r.customer_id in high or r.support_banner}
+
+
+def test_every_feature_has_an_attribution(spark, sf_small):
+    rows = models.feature_importance(spark, sf_small).collect()
+    assert all(r.mean_abs_attribution is not None for r in rows)
+    assert all(r.mean_abs_attribution == 0 for r in rows if r.importance == 0) and any(r.mean_abs_attribution > 0 for r in rows)
