@@ -3,15 +3,14 @@
 Documents are first put together by equal shingle sets, so copies cost nothing
 from then on. The others meet by locality-sensitive hashing with tensored
 tables: two small collections of minhash pairs are computed, and a table is
-keyed by one pair of the first and one of the second, so 8 + 8 pairs serve 64
-tables. Finer keys of two pairs of each collection find the closest texts
-inside crowded buckets.
+keyed by one pair of the first and one of the second, so 7 + 7 pairs serve 49
+tables.
 
 Buckets are not compared pair by pair. Each table elects a pivot per bucket, by
 one of several random orders, and members are linked to pivots if their full
 shingle sets are similar enough: first to the pivot they meet most often, then
-to those whose group is still another one. In buckets that hold several groups
-even then, the members outside the largest one are compared with the rest.
+to those whose group is still another one. Sets that stand side by side in
+sorted buckets and are in different groups even then are compared too.
 Groups are the connected components of all links, found by joins.
 """
 
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, written
 
-SIDE, PAIR, ORDERS = 8, 2, 8
+SIDE, PAIR, ORDERS, REACH = 7, 2, 8, 8
 HASHES = 2 * SIDE * PAIR
 RANDOM = np.random.default_rng(20240229)
 FACTORS = RANDOM.integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -36,7 +35,7 @@ SHIFTS = RANDOM.integers(0, 1 << 63, HASHES, dtype="u8")
 BASE = 0x100000001B3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
-SKETCH = "doc_id long, n_shingles long, node long, signature array<int>, shingles binary"
+SKETCH = "doc_id long, row_key long, n_shingles long, node long, signature array<int>"
 
 
 def word_hashes(text: str, powers: dict) -> np.ndarray:
@@ -78,59 +77,92 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (best >> np.uint64(32)).astype("u4").view("i4")
 
 
+def row_key() -> Column:
+    """Tells rows apart that differ in id or text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per row of ``docs``: the number of shingles, a number for the set
-    (``node``, null if empty), its signature, and its members' lower 32 bits."""
+    """Per row of ``docs``: the number of shingles, a number for their set
+    (``node``, null if empty) and its signature."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers: dict = {}
         for batch in batches:
             found = []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 s = shingle_set(text.as_py(), size, powers)
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None
-                found.append((len(s), node, signature(s) if len(s) else None, np.sort(s.astype("u4")).tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary())
-            columns = zip(*found) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), t) for c, t in zip(columns, kinds))], ["doc_id", "n_shingles", "node", "signature", "shingles"])
+                found.append((len(s), node, signature(s) if len(s) else None))
+            columns = zip(*found) if found else [[]] * 3
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32()))))],
+                                             ["doc_id", "row_key", "n_shingles", "node", "signature"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key(), "text").mapInArrow(rows, SKETCH)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, SKETCH)
 
+def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the ``wanted`` nodes, each from the text of one row.
+    Of every member the lower 32 bits are kept: two sets of n members then
+    share n * n / 2**32 by chance, far less than one for all but huge texts,
+    and never more than a tiny part of them."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers: dict = {}
+        for batch in batches:
+            sets = [np.sort(shingle_set(t.as_py(), size, powers).astype("u4")).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-def table_keys() -> Column:
-    """All (table, key) of a signature."""
-    part = lambda side, k: [F.col("signature")[(side * SIDE + k % SIDE) * PAIR + i] for i in range(PAIR)]
-    coarse = [(i * SIDE + j, part(0, i) + part(1, j)) for i in range(SIDE) for j in range(SIDE)]
-    fine = [(SIDE * SIDE + i * 2 + j, part(0, i) + part(0, i + 1 + j) + part(1, i) + part(1, i + 1 + j)) for i in range(SIDE) for j in range(2)]
-    return F.array(*(F.struct(F.lit(t % ORDERS).alias("order"), F.xxhash64(F.lit(t), *values).alias("key")) for t, values in coarse + fine))
+    return docs.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text").mapInArrow(rows, "node long, shingles binary")
 
 
 def bucketed(sets: DataFrame, *columns: str) -> DataFrame:
-    """A row for each table a set is in."""
-    return sets.select("node", *columns, F.explode(table_keys()).alias("t")).select("node", *columns, "t.*")
+    """A row for each table a set is in, with the key of its bucket there."""
+    pair = lambda side, k: [F.col("signature")[(side * SIDE + k) * PAIR + i] for i in range(PAIR)]
+    keys = F.array(*(F.xxhash64(F.lit(i * SIDE + j), *pair(0, i), *pair(1, j)) for i in range(SIDE) for j in range(SIDE)))
+    return sets.select("node", *columns, F.explode(keys).alias("key"))
 
 
 def pairs_with_pivots(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of a set and the pivot of a bucket it is in, with the
-    number of tables where they meet."""
+    number of tables where they meet. The pivot comes first in one of ORDERS
+    random orders, each of which flips other bits of the nodes' numbers."""
     keys = bucketed(sets)
-    pivots = (keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("order", "node").alias("rank"), "node")).alias("pivot"), F.count("*").alias("members"))
-              .where("members > 1").select("key", F.col("pivot.node").alias("pivot")))
+    flips = F.xxhash64(F.col("key").bitwiseAND(ORDERS - 1))
+    rank = F.col("node").bitwiseXOR(flips)
+    pivots = keys.groupBy("key").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first != last").select("key", F.col("first").bitwiseXOR(flips).alias("pivot"))
     return (keys.join(pivots, "key").where("node != pivot")
             .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).agg(F.count("*").alias("tables")))
 
 
 def pairs_across_groups(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that share a bucket but no group (``root``). Members of a
-    bucket's largest group are compared with its other members only."""
-    keys = bucketed(sets, "root")
-    largest = (keys.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-               .select("key", F.col("main.root").alias("main")))
-    mixed = keys.join(largest, "key")
-    outside = mixed.where("root != main").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    return (mixed.join(outside, "key").where("root != other_root")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    """Pairs of similar sets that are not in one group (``root``) yet.
+
+    Every bucket is sorted by further minhashes, so the closest sets stand side
+    by side, and each is compared with the next REACH ones: the work grows with
+    the rows, not with the square of a bucket, and a crowded bucket may be
+    spread over tasks.
+    """
+    at = lambda side, k, n: F.col("signature")[(side * SIDE + k % SIDE) * PAIR + n]
+    tables = F.array(*(F.struct(F.xxhash64(F.lit(i * SIDE + j), at(0, i, 0), at(0, i, 1), at(1, j, 0), at(1, j, 1)).alias("key"),
+                                F.shiftleft(at(0, i + 1 + j, 0).cast("long"), 32).bitwiseOR(F.abs(at(1, j + 1 + i, 1).cast("long"))).alias("near"))
+                       for i in range(SIDE) for j in range(SIDE)))
+    rows = sets.select("node", "root", F.explode(tables).alias("t")).select("t.key", "t.near", "node", "root")
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), "i8")
+        for batch in batches:
+            now = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("key", "node", "root")])], 1)
+            for step in range(1, REACH + 1):
+                first = max(0, last.shape[1] - step)  # earlier pairs came with the batch before
+                x, y = now[:, first:-step], now[:, first + step:]
+                met = (x[0] == y[0]) & (x[2] != y[2])
+                a, b = x[1][met], y[1][met]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            last = now[:, -REACH:]
+
+    order = ("key", "near", "node")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long").distinct()
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, least_shared: int) -> DataFrame:
@@ -180,57 +212,63 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def group_documents(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles (distinct runs of
-    ``shingle_words`` words), component_id (the smallest doc_id that links
-    lead to, itself included) and kept (it is that document).
-
-    Two documents are linked if the Jaccard similarity of their shingle sets is
-    at least ``similarity``. Null texts and texts without words have no
-    shingles and are linked with nothing. Rows with a null id belong to groups
-    but never stand for one with an id; a group of null ids only has a null
-    component_id and keeps its rows. Repeated rows give repeated results;
-    other columns are ignored.
-    """
+def grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """doc_id, row_key, n_shingles, root (a number for the group, null without
+    shingles) and component_id of each row of ``docs``."""
     sketch = written(sketches(docs, shingle_words), "sketches")
-    nodes = sketch.where("node is not null")
-    signatures = written(nodes.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("signature").alias("signature")), "shingle_sets")
+    signatures = written(sketch.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("signature").alias("signature")), "shingle_sets")
     met = written(pairs_with_pivots(signatures), "met_pairs")
-    involved = met.select(F.explode(F.array("a", "b")).alias("n")).distinct().join(signatures.select(F.col("node").alias("n"), "least_id"), "n")
-    sets = (nodes.join(involved, (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
-            .select("node", "shingles").dropDuplicates(["node"]))
-    sets = written(sets, "involved_sets")
+    involved = signatures.join(met.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    involved = written(involved.select("node", "row_key", "signature"), "involved_signatures")
+    sets = written(full_sets(docs, involved.select("node", "row_key"), shingle_words), "involved_sets")
 
-    # Sets 0.8 alike share 25.6 of 32 minhashes on average, and fewer than 15 about once in 100,000 pairs.
+    # Sets 0.8 alike share 22.4 of 28 minhashes on average, and fewer than 13 about once in 100,000 pairs.
     least_shared = int(HASHES * similarity * 0.6)
-    pairs = written(plausible(met, signatures, least_shared), "candidates")
+    pairs = written(plausible(met, involved, least_shared), "candidates")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "tables"))
     best = both.groupBy("a").agg(F.max(F.struct("tables", "b")).alias("best"))
     first = best.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
     links = written(linked(first, sets, similarity), "similar_pairs")
 
-    def with_roots(links: DataFrame) -> DataFrame:
-        return signatures.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    def with_roots(sets: DataFrame, links: DataFrame) -> DataFrame:
+        return sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    roots = with_roots(links)
+    roots = with_roots(involved, links)
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
     rest = pairs.join(root("a"), "a").join(root("b"), "b").where("a_root != b_root").select("a", "b")
     links = links.unionByName(written(linked(rest, sets, similarity), "similar_pairs"))
-    across = plausible(pairs_across_groups(with_roots(links)), signatures, least_shared).join(pairs, ["a", "b"], "left_anti")
+    across = plausible(pairs_across_groups(with_roots(involved, links)), involved, least_shared).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(written(linked(across, sets, similarity), "similar_pairs"))
 
-    members = with_roots(links).select("node", "least_id", "root")
-    groups = members.join(members.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("node", "component_id")
-    found = sketch.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    members = with_roots(signatures.select("node", "least_id"), links)
+    groups = members.join(members.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
+    found = sketch.select("doc_id", "row_key", "n_shingles", "node").join(groups.select("node", "root", "component_id"), "node", "left")
+    return found.withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))).drop("node")
+
+
+def group_documents(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles (distinct runs of
+    ``shingle_words`` words), component_id (the smallest doc_id that links
+    lead to, itself included) and kept (it is that document).
+
+    Two documents are linked if the Jaccard similarity of their shingle sets is
+    at least ``similarity``. Null texts and texts without words have no
+    shingles and are linked with nothing. Rows with a null id belong to groups
+    but never stand for one with an id; a group of null ids only has a null
+    component_id and keeps its rows. Repeated rows give repeated results;
+    other columns are ignored.
+    """
+    return (grouped(docs, shingle_words, similarity).select("doc_id", "n_shingles", "component_id")
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def one_of_each(docs: DataFrame, **options: float) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the
-    smallest id. Of rows that repeat its id, one stays."""
-    kept = group_documents(docs, **options).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).drop("kept_id").dropDuplicates(["doc_id"])
+def one_of_each(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: one that has its
+    smallest id. Rows without shingles stay, equal ones once."""
+    found = grouped(docs, shingle_words, similarity).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    chosen = found.groupBy(F.coalesce("root", "row_key").alias("group")).agg(F.min("row_key").alias("row_key")).select("row_key").distinct()
+    return docs.select(F.struct("*").alias("row"), row_key()).join(chosen, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(2, "a b c", "x", "y"), (2, "a b c", "x", "y"), (None, "a b c", "x", "y"), (3, "A b c", "x", "y"), (None, "alone here", "x", "y"), (None, None, "x", "y"), (4, None, "x", "y")], DOCS)
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_dedup.group_documents(docs).collect()), key=str)
     assert got == sorted([(2, 2, True)] * 2 + [(None, 2, False), (3, 2, False), (None, None, True), (None, None, True), (4, 4, True)], key=str)
-    assert sorted((r.doc_id or 0) for r in near_dedup.one_of_each(docs).collect()) == [0, 2, 4]
+    left = [(r.doc_id, r.text) for r in near_dedup.one_of_each(docs).collect()]
+    assert sorted(left, key=str) == sorted([(2, "a b c"), (None, "alone here"), (None, None), (4, None)], key=str)
     assert near_dedup.group_documents(docs.limit(0)).count() == 0
 
 
