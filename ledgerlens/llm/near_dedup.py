@@ -9,8 +9,11 @@ tables.
 Buckets are not compared pair by pair. Each table elects a pivot per bucket, by
 one of several random orders, and members are linked to pivots if their full
 shingle sets are similar enough: first to the pivot they meet most often, then
-to those whose group is still another one. Sets that stand side by side in
-sorted buckets and are in different groups even then are compared too.
+to those whose group is still another one. Sets that share a bucket and are in
+different groups even then are all compared: pair by pair in small buckets, and
+in blocks in crowded ones, where many texts share a long passage. That last
+step takes time with the square of a crowd's size, as nothing less finds every
+link between texts that are all nearly similar enough.
 Groups are the connected components of all links, found by joins.
 """
 
@@ -27,7 +30,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, written
 
-SIDE, PAIR, ORDERS, REACH = 7, 2, 8, 8
+SIDE, PAIR, ORDERS = 7, 2, 8
+#: Buckets of more sets are crowded; size of the parts that crowds are dealt into.
+FEW, PART_SETS, PART_BYTES = 32, 1000, 8_000_000
 HASHES = 2 * SIDE * PAIR
 RANDOM = np.random.default_rng(20240229)
 FACTORS = RANDOM.integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -135,34 +140,62 @@ def pairs_with_pivots(sets: DataFrame) -> DataFrame:
             .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).agg(F.count("*").alias("tables")))
 
 
-def pairs_across_groups(sets: DataFrame) -> DataFrame:
-    """Pairs of similar sets that are not in one group (``root``) yet.
+def open_buckets(sets: DataFrame) -> DataFrame:
+    """(key, node, root, n, first) of the sets in buckets that hold several
+    groups (``root``), with the bucket's size and its smallest node."""
+    keys = bucketed(sets, "root")
+    several = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low != high").select("key", "n", "first"))
+    return keys.join(several, "key")
 
-    Every bucket is sorted by further minhashes, so the closest sets stand side
-    by side, and each is compared with the next REACH ones: the work grows with
-    the rows, not with the square of a bucket, and a crowded bucket may be
-    spread over tasks.
-    """
-    at = lambda side, k, n: F.col("signature")[(side * SIDE + k % SIDE) * PAIR + n]
-    tables = F.array(*(F.struct(F.xxhash64(F.lit(i * SIDE + j), at(0, i, 0), at(0, i, 1), at(1, j, 0), at(1, j, 1)).alias("key"),
-                                F.shiftleft(at(0, i + 1 + j, 0).cast("long"), 32).bitwiseOR(F.abs(at(1, j + 1 + i, 1).cast("long"))).alias("near"))
-                       for i in range(SIDE) for j in range(SIDE)))
-    rows = sets.select("node", "root", F.explode(tables).alias("t")).select("t.key", "t.near", "node", "root")
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((3, 0), "i8")
-        for batch in batches:
-            now = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("key", "node", "root")])], 1)
-            for step in range(1, REACH + 1):
-                first = max(0, last.shape[1] - step)  # earlier pairs came with the batch before
-                x, y = now[:, first:-step], now[:, first + step:]
-                met = (x[0] == y[0]) & (x[2] != y[2])
-                a, b = x[1][met], y[1][met]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            last = now[:, -REACH:]
 
-    order = ("key", "near", "node")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long").distinct()
+def pairs_across_groups(buckets: DataFrame) -> DataFrame:
+    """All pairs of sets that share a bucket but no group."""
+    side = lambda name: buckets.select("key", F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    return side("x").join(side("y"), "key").where("x_root < y_root").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def links_in_crowds(buckets: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the groups in crowded buckets.
+
+    Crowded buckets that share a set make up one crowd, so every set is in one
+    crowd only and meets each of the others once, not once a table. A crowd is
+    dealt into parts, and each two parts are compared in full by a task of
+    their own. Of the links from a set to one group, one is returned.
+    """
+    crowds = components(buckets.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("root", "crowd")
+    members = written(crowds.join(roots.select("node", "root"), "node").join(sets, "node"), "crowds")
+    parts = members.groupBy("crowd").agg(F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum(F.octet_length("shingles")) / PART_BYTES)).alias("parts"))
+    dealt = members.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.select("crowd", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "root", "shingles")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        part, node, root = (rows[c].to_numpy() for c in ("part", "node", "root"))
+        found = [np.zeros((2, 0), "i8")]
+        shingles = [np.frombuffer(s.as_py(), "u4") for s in rows["shingles"]]
+        lengths = np.array([len(s) for s in shingles])
+        numbers = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+        ends = np.cumsum(lengths)
+        right = np.flatnonzero(part == part.max())
+        left = np.flatnonzero(part == part.min())
+        members = np.concatenate([numbers[ends[y] - lengths[y]:ends[y]] for y in right])
+        starts = np.cumsum(lengths[right]) - lengths[right]
+        mark = np.zeros(len(numbers), "u1")
+        for x in left:
+            other = root[right] != root[x]
+            if other.any():
+                own = numbers[ends[x] - lengths[x]:ends[x]]
+                mark[own] = 1
+                shared = np.add.reduceat(mark[members], starts, dtype="i4")
+                mark[own] = 0
+                like = right[other & (shared >= similarity * (lengths[x] + lengths[right] - shared) - 1e-9)]
+                like = like[np.unique(root[like], return_index=True)[1]]
+                found.append(np.stack([np.minimum(node[x], node[like]), np.maximum(node[x], node[like])]))
+        a, b = np.concatenate(found, 1)
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("crowd", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, least_shared: int) -> DataFrame:
@@ -238,8 +271,13 @@ def grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
     rest = pairs.join(root("a"), "a").join(root("b"), "b").where("a_root != b_root").select("a", "b")
     links = links.unionByName(written(linked(rest, sets, similarity), "similar_pairs"))
-    across = plausible(pairs_across_groups(with_roots(involved, links)), involved, least_shared).join(pairs, ["a", "b"], "left_anti")
+    roots = written(with_roots(involved, links).select("node", "root", "signature"), "roots")
+    buckets = written(open_buckets(roots), "open_buckets")
+    across = plausible(pairs_across_groups(buckets.where(F.col("n") <= FEW)), involved, least_shared).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(written(linked(across, sets, similarity), "similar_pairs"))
+    crowded = buckets.where(F.col("n") > FEW)
+    if not crowded.isEmpty():
+        links = links.unionByName(written(links_in_crowds(crowded, roots, sets, similarity), "similar_pairs"))
 
     members = with_roots(signatures.select("node", "least_id"), links)
     groups = members.join(members.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")

@@ -58,6 +58,19 @@ def test_groups_equal_comparing_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_links_among_texts_that_share_a_passage(spark):
+    pick = random.Random(6)
+    words = lambda n: [f"w{pick.randint(0, 10**9)}" for _ in range(n)]
+    passage, rows = words(86), []
+    for k in range(0, 2400, 2):  # two texts 0.85 alike, and 0.74 like all others
+        shared = words(7)
+        rows += [(k + i, " ".join([*passage, *shared, *words(8)])) for i in range(2)]
+    got = near_dedup.group_documents(spark.createDataFrame([(*r, "x", "y") for r in rows], DOCS), shingle_words=2).collect()
+    assert plain_groups(rows[:200], 2) == {k: (100, k - k % 2) for k in range(200)}
+    found = sum(r.component_id == r.doc_id - r.doc_id % 2 for r in got if r.doc_id % 2)
+    assert found >= 0.995 * 1200 and all(r.component_id in (r.doc_id, r.doc_id - 1) for r in got)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(2, "a b c", "x", "y"), (2, "a b c", "x", "y"), (None, "a b c", "x", "y"), (3, "A b c", "x", "y"), (None, "alone here", "x", "y"), (None, None, "x", "y"), (4, None, "x", "y")], DOCS)
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_dedup.group_documents(docs).collect()), key=str)
