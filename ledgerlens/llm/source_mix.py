@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents, written
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 ROUNDS = 24
 
 
@@ -122,21 +122,28 @@ def mixed_amounts(docs: DataFrame, **options: int) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options: int) -> DataFrame:
     """The mixture as documents with the columns of ``docs`` (doc_id, text,
-    source, ...): a row for every pass in which words of a document are taken,
-    its text being those words (unchanged if all are taken) and ``n_chars``,
+    source, ...): a row for every unbroken range of words that a pass takes of
+    a document, its text being that part of the document, white space between
+    the words included (unchanged if all words are taken), and ``n_chars``,
     where there is one, its new length. Documents without words are in no
     block and so in no mixture."""
     lines, mixture = mix(docs, **options)
     keys = [F.xxhash64("doc_id", "source").alias("row_key"), "tie"]
     ranges = (mixture.groupBy(F.col("source").alias("s"), F.col("bucket").alias("b"), F.col("place").alias("p"), "pass")
-              .agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("ranges"), F.sum(F.col("to_word") - F.col("from_word")).alias("taken")))
+              .agg(F.sort_array(F.collect_list("from_word")).alias("begins"), F.sort_array(F.collect_list("to_word")).alias("ends")))
+    # Ranges that touch are one: its inner borders are both an end and a begin.
+    apart = F.arrays_zip(F.array_except("begins", "ends").alias("from_word"), F.array_except("ends", "begins").alias("to_word"))
     taken = (lines.join(ranges, lines["source"].eqNullSafe(ranges["s"]) & (lines["bucket"] == ranges["b"]) & (lines["place"] == ranges["p"]))
-             .select(*keys, "ranges", (F.col("taken") == F.col("size")).alias("whole")))
+             .select(*keys, "size", apart.alias("ranges")))
     # Rows that are equal in id, source and text share one text here.
     texts = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source").alias("row_key"), F.xxhash64("text").alias("tie")).dropDuplicates(["row_key", "tie"])
-    words = F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0))
-    part = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(words, (r.from_word + 1).cast("int"), (r.to_word - r.from_word).cast("int")))), " ")
-    found = texts.join(taken, ["row_key", "tie"]).select("row", F.when(F.col("whole"), F.col("row.text")).otherwise(part).alias("words"))
+    words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), F.lit(0))
+
+    def part(r: Column) -> Column:
+        cut = F.array_join(F.slice(words, (r["from_word"] + 1).cast("int"), (r["to_word"] - r["from_word"]).cast("int")), "")
+        return F.when(r["to_word"] - r["from_word"] == F.col("size"), F.col("row.text")).otherwise(F.regexp_replace(cut, rf"{SPACE}+\z", ""))
+
+    found = texts.join(taken, ["row_key", "tie"]).select("row", F.explode(F.transform("ranges", part)).alias("words"))
     new = {"text": F.col("words"), "n_chars": F.length("words").cast("long")}
     return found.select(*(new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
 

@@ -77,3 +77,12 @@ def test_mixed_documents_hold_the_taken_words(spark):
     for r in source_mix.mixed_amounts(table, block=16).collect():
         wanted[r.doc_id] += r.taken
     assert taken == +wanted
+
+
+def test_parts_stand_in_their_document(spark):
+    rows = [(k, "".join(f"w{k}.{j}" + " \n\t"[j % 3] * (1 + j % 2) for j in range(150 + k)), "abc"[k % 3], "x", "y") for k in range(60)]
+    texts = {r[0]: r[1] for r in rows}
+    got = source_mix.mixed_documents(spark.createDataFrame(rows, DOCS), block=16).collect()
+    assert all(r.text in texts[r.doc_id] for r in got)
+    whole = [r for r in got if r.text == texts[r.doc_id]]
+    assert whole and len(got) > len(whole) and all(r.text == r.text.strip() for r in got if r.text != texts[r.doc_id])
