@@ -4,7 +4,7 @@ Words are hashed, and a few fixed masks pick some of the words in a window
 (spaced seeds), so a window still matches when a word that the mask leaves out
 was replaced. The masked hashes of the benchmark and of the documents are
 joined; around every hit the two texts are laid against each other, and the
-best stretch with at least four fifths equal words decides.
+longest stretch with at least four fifths equal words decides.
 
 The benchmark is dealt into blocks of a bounded size, and each block is joined
 to all documents in their own tasks: documents are never shuffled.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import documents
 
-MASKS = ("11011011", "1101000111", "111001011")
+MASKS = ("11011011", "1101000111", "111001011", "101111001")
 OFFSETS = [[k for k, c in enumerate(mask) if c == "1"] for mask in MASKS]
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], "u8")
 BASE = 0x100000001B3
@@ -97,10 +97,10 @@ class SeedIndex:
             begin, end = int(self.ends[item - 1]) if item else 0, int(self.ends[item])
             a, b = max(begin, shift), min(end, shift + len(words))
             same = words[a - shift:b - shift] == self.words[a:b]
-            score = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])  # never below 0 with 4 of 5 equal
-            gain = score - np.minimum.accumulate(score)
-            to = int(gain.argmax())
-            start = to - int(np.argmin(score[to::-1])) if to else 0
+            score = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])  # a stretch has 4 of 5 equal if it ends no lower than it begins
+            starts = np.searchsorted(-np.minimum.accumulate(score), -score)  # of the longest such stretch to each end
+            to = int((np.arange(len(score)) - starts).argmax())
+            start = int(starts[to])
             found = (item, a - shift + start, a - begin + start, to - start, int(same[start:to].sum()))
             if to - start >= min(self.least_words, end - begin) and found[4] > best.get(item, (0,) * 5)[4]:
                 best[item] = found

@@ -104,3 +104,20 @@ def test_benchmark_overlaps(spark, passages):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2] and kept.columns == table.columns
     assert decontaminate.find_overlaps(table, bench.limit(0)).count() == 0
     assert decontaminate.without_overlaps(table.limit(0), bench).count() == 0
+
+
+def test_overlaps_with_many_replaced_words():
+    pick = random.Random(9)
+    words = [f"w{k}" for k in range(15)]
+    index = decontaminate.SeedIndex([(1, " ".join(words))], 13)
+    hasher = decontaminate.WordHasher()
+    changed = " ".join("new" if k in (4, 9) else w for k, w in enumerate(words))
+    assert index.overlaps(hasher(changed)) == [(0, 0, 0, 15, 13)]
+    missed = 0
+    for k in range(600):
+        n = pick.randint(20, 60)
+        item = [f"v{pick.randint(0, 10**6)}" for _ in range(n)]
+        at = set(pick.sample(range(n), int(n * (0.15, 0.2)[k % 2])))
+        text = " ".join(["before"] * 5 + [f"x{j}" if j in at else w for j, w in enumerate(item)] + ["after"] * 5)
+        missed += not decontaminate.SeedIndex([(1, " ".join(item))], 13).overlaps(hasher(text))
+    assert missed <= 6
