@@ -20,6 +20,10 @@ SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture rather than text.
 BOILERPLATE = r"(?i)\b(?:cookie policy|privacy policy|terms of (?:use|service)|click here|read more|sign up|log in|subscribe (?:now|to)|share (?:this|on)|all rights reserved|skip to content|enable javascript|lorem ipsum)\b"
 
+PHRASE_SHARE = 0.2
+#: One to three words without a closing mark, or a line that breaks off.
+LINK = rf"^\s*(?:{WORD}\s+){{0,2}}{WORD}(?<![.!?:;,\"')\]])\s*$|(?:\.\.\.|…)\s*$"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once."""
@@ -52,9 +56,26 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column, noise_share: float) -> Column:
-    """Navigation and noise have many separators and symbols; boilerplate has its phrases."""
+    """Noise has many separators and symbols, shouting is mostly capitals, and
+    phrases of page furniture make up much of a boilerplate line."""
     noise = F.length(line) - F.length(F.translate(line, SYMBOLS + "!", ""))
-    return (noise > noise_share * F.length(line)) | line.rlike(BOILERPLATE)
+    without = lambda pattern: F.length(F.regexp_replace(line, pattern, ""))
+    shouted = line.rlike(r"\p{Lu}{3}") & line.rlike(rf"(?:{WORD}\s+){{3}}{WORD}") & (F.length(line) - without(r"\p{Lu}") > 0.7 * (F.length(line) - without(r"\p{L}")))
+    return (noise > noise_share * F.length(line)) | shouted | (line.rlike(BOILERPLATE) & (F.length(line) - without(BOILERPLATE) > PHRASE_SHARE * F.length(line)))
+
+
+def passing(lines: Column, noise_share: float) -> Column:
+    """The lines that pass. Menus and lists of teasers are lines like links,
+    one after the other, empty lines between them or not."""
+
+    def keep(links: Column) -> Column:
+        def beside(i: Column, step: int) -> Column:
+            at = lambda k: F.get(links, i + k)
+            return F.coalesce(F.coalesce(at(step), at(2 * step)), F.lit(False))
+
+        return F.filter(lines, lambda x, i: ~(F.coalesce(F.get(links, i), F.lit(False)) & (beside(i, 1) | beside(i, -1))) & ~line_fails(x, noise_share))
+
+    return let(F.transform(lines, lambda x: F.when(x.rlike(WORD), x.rlike(LINK))), keep)
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, most_lost: float = 0.5, noise_share: float = 0.05) -> DataFrame:
@@ -76,7 +97,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, mo
             (F.length(joined) - F.length(F.translate(joined, SYMBOLS, ""))).cast("long").alias("n_symbols"),
             let(full, lambda f: F.size(f) - F.size(F.array_distinct(f))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.array_join(F.filter(lines, lambda x: ~line_fails(x, noise_share)), "\n").alias("clean_text"))
+            F.array_join(passing(lines, noise_share), "\n").alias("clean_text"))
 
     found = let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: let(F.split(text, "\n"), lambda x: measured(w, x)))
     q = F.col("quality")

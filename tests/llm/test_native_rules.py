@@ -55,3 +55,10 @@ def test_license_phrases(spark):
         assert 0 <= row.score <= 1 and (row.score > 0) == (row.labels != "")
     assert (got[-2].labels, got[-2].score) == ("apache-2.0", 1.0) and got[-3].labels == "gpl,gpl-3.0" and got[-1].labels == ""
     assert license_scan.find_licenses(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_menus_shouting_and_phrases(spark):
+    prose = "The river rose after the storm, and people " * 8
+    texts = ["Home\nAbout us\n\nContact\nA plain sentence stands here.", "BUY THIS GREAT THING TODAY\nIt is calm.", prose + "could log in and read more about it.", "Click here to read more", "A title\nIt is followed by a sentence."]
+    got = line_quality.judge(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.quality.clean_text.strip() for r in got] == ["A plain sentence stands here.", "It is calm.", texts[2], "", texts[4]]
