@@ -121,3 +121,29 @@ def test_overlaps_with_many_replaced_words():
         text = " ".join(["before"] * 5 + [f"x{j}" if j in at else w for j, w in enumerate(item)] + ["after"] * 5)
         missed += not decontaminate.SeedIndex([(1, " ".join(item))], 13).overlaps(hasher(text))
     assert missed <= 6
+
+
+def test_slurs_learned_in_another_language(spark):
+    # Made-up words: no list knows them, and their endings differ from text to text.
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choice("abdeiklmnoru") for _ in range(pick.randint(2, 7)))
+    rows, truth = [], []
+    for k in range(800):
+        text = [word() for _ in range(pick.choice((15, 80)))]
+        if k % 5 == 0:
+            for _ in range(3):
+                text[pick.randrange(len(text))] = f"zvorkü{word()}"
+        rows.append((k, " ".join(text), "x"))
+        truth.append((k, int(k % 5 == 0)))
+    labels = spark.createDataFrame(truth, "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, DOCS)
+    got = [r for r in toxicity_grammar.score_toxicity(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted != (r.doc_id % 5 == 0) for r in got) <= 1 and sum(r.predicted for r in got) > 20
+    left = {r.doc_id for r in toxicity_grammar.without_toxic(docs, labels).collect()}
+    assert len(left & set(range(0, 800, 5))) <= 1 and len(left) > 635
+    assert toxicity_grammar.grammar({"zvork*": "slur"})("not zvorka") == [0, 0, 0, 0, 0, 0, 0, 1, 0, 2]
+
+
+def test_very_long_text_has_its_last_clause_read():
+    text = "a calm day. " * 100_000 + "You idiot"
+    assert toxicity_grammar.grammar()(text)[:2] == [0, 1]
