@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import (anomaly, behavior, conversations, explore, models, narration, portfolio,
-                              segments, stress)
+                              segments, statements, stress)
 from ledgerlens.sources.tables import Inputs
 
 
@@ -190,7 +190,7 @@ def test_point_lookups_read_one_customer(spark, sf_small):
     assert [r["customer_id"] for r in view.collect()] == ["CUST00000002"]
     plan = view._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,CUST00000002)]" in plan
-    st = portfolio.customer_statement(spark, sf_small, "CUST00000002").collect()
+    st = statements.statement_of(spark, sf_small, "CUST00000002").where("position <= 3").orderBy("position").collect()
     assert len(st) == 3 and st[0]["date"] >= st[1]["date"] >= st[2]["date"]
 
 
