@@ -22,7 +22,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Functions that run inside Python workers (grouped pandas functions, the
 # isolation-forest scorer, streaming state functions) are shipped by value,

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import forest as iforest
 from ledgerlens.operators.stats import one_hots, rounded, with_percentile_cuts
 from ledgerlens.plans.stress import stress_scores_from
-from ledgerlens.plans.transactions import monthly_aggregates, monthly_features, with_monthly_ratios
+from ledgerlens.plans.transactions import monthly_aggregates, monthly_table, with_monthly_ratios
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # Monthly features compared with the customer's own history.
 ANOMALY_FEATURES = ["txn_count", "credit_sum", "debit_sum", "net_flow", "savings_rate",
@@ -111,7 +112,7 @@ def hard_flags_from(stress: DataFrame, monthly: DataFrame, ledger: DataFrame) ->
 
 
 def hard_flags_frame(inp: Inputs) -> DataFrame:
-    stress = stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers))
+    stress = stress_scores_from(inp.customer_ids, monthly_table(inp))
     return hard_flags_from(stress, monthly_all(inp.ledger), inp.ledger)
 
 
@@ -182,7 +183,7 @@ def anomaly_frames(inp: Inputs, stress: DataFrame | None = None,
     monthly_a = monthly_all(inp.ledger)
     scores = anomaly_scores_from(monthly_a)
     if stress is None:
-        stress = stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers))
+        stress = stress_scores_from(inp.customer_ids, monthly_table(inp))
     if hard is None:
         hard = hard_flags_from(stress, monthly_a, inp.ledger)
     iso = isolation_flags_from(scores, _forest_path(inp.spark, inp.base))
@@ -190,6 +191,7 @@ def anomaly_frames(inp: Inputs, stress: DataFrame | None = None,
     return {"scores": scores, "stress": stress, "hard": hard, "iso": iso, "alerts": alerts}
 
 
+@table_job("customer_master", "transaction_ledger")
 def anomaly_alert_levels(spark: SparkSession, base: str) -> DataFrame:
     """Low, medium or high alert per customer from flags and the forest."""
     return anomaly_frames(Inputs(spark, base))["alerts"]

@@ -18,6 +18,7 @@ from ledgerlens.operators.stats import rounded, with_percentile_cuts
 from ledgerlens.plans.profile import flag
 from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # Event types counted per customer, with their count column names.
 EVENT_COUNTS = {
@@ -196,6 +197,7 @@ def engagement_funnel(spark: SparkSession, base: str) -> DataFrame:
     return funnel_frame(behavior_base(inp.customer_ids, inp.events))
 
 
+@table_job("customer_master", "behavioral_log")
 def behavior_features(spark: SparkSession, base: str) -> DataFrame:
     """The behaviour feature table: activity, interest and funnel columns."""
     inp = Inputs(spark, base)

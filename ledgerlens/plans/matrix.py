@@ -17,10 +17,11 @@ from ledgerlens.plans.behavior import behavior_features_from
 from ledgerlens.plans.profile import profile_features_from
 from ledgerlens.plans.segments import life_stage_from
 from ledgerlens.plans.stress import stress_scores_from
-from ledgerlens.plans.transactions import (monthly_features, salary_regularity_from,
+from ledgerlens.plans.transactions import (monthly_table, salary_regularity_from,
                                            snapshot_trends_from, txn_snapshot_features)
 from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # Categorical strings dropped from the matrix; stress_level is kept for
 # the guardrail and excluded from model features by the models themselves.
@@ -38,7 +39,7 @@ def label_leakage(matrix: DataFrame) -> list[str]:
 
 def feature_tables(inp: Inputs) -> dict[str, DataFrame]:
     """The five per-customer feature tables, in merge order."""
-    monthly = monthly_features(inp.ledger, inp.customers)
+    monthly = monthly_table(inp)
     profile = profile_features_from(inp.customers)
     snap = snapshot_trends_from(monthly)
     reg = salary_regularity_from(monthly)
@@ -109,6 +110,7 @@ def labels_joined_from(customer_ids: DataFrame, labels: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_hit"), F.lit(0)).alias("has_application_label"))
 
 
+@table_job("customer_master", "loan_labels")
 def labels_joined(spark: SparkSession, base: str) -> DataFrame:
     """Loan labels aligned to every master customer."""
     inp = Inputs(spark, base)

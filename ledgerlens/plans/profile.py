@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # Loan kinds detected in the free-text list of existing loans (substring test).
 LOAN_KINDS = ["home", "auto", "personal", "mortgage"]
@@ -60,6 +61,7 @@ def profile_features_from(customers: DataFrame) -> DataFrame:
     return d.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in PROFILE_COLUMNS])
 
 
+@table_job("customer_master")
 def profile_features(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer profile feature table."""
     return profile_features_from(Inputs(spark, base).customers)

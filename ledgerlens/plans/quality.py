@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_time, unix_seconds
 from ledgerlens.operators.stats import exact_percentiles
 from ledgerlens.sources.tables import SCHEMAS, Inputs
+from ledgerlens.sources.versions import table_job
 
 # Key column of each feed for the duplicate-key check.
 KEYS = {"customer_master": "customer_id", "loan_labels": "customer_id",
@@ -53,21 +54,25 @@ SAMPLES_PER_CATEGORY = 4
 
 # ---------------------------------------------------------------- typed loads
 
+@table_job("customer_master")
 def load_customer_master(spark: SparkSession, base: str) -> DataFrame:
     """The typed customer table: the feed as declared, every row kept."""
     return Inputs(spark, base).customers
 
 
+@table_job("loan_labels")
 def load_loan_labels(spark: SparkSession, base: str) -> DataFrame:
     """The typed label table: the feed as declared, every row kept."""
     return Inputs(spark, base).labels
 
 
+@table_job("transaction_ledger", partition_by=["month"])
 def load_transaction_ledger(spark: SparkSession, base: str) -> DataFrame:
     """The typed ledger: time and amount parsed, month added, rows kept."""
     return Inputs(spark, base).ledger
 
 
+@table_job("behavioral_log")
 def load_behavioral_log(spark: SparkSession, base: str) -> DataFrame:
     """The typed event table (optional session column added as null)."""
     return Inputs(spark, base).events
@@ -143,6 +148,7 @@ def data_quality_frame(inp: Inputs) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+@table_job("customer_master", "loan_labels", "transaction_ledger", "behavioral_log")
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Long table of validation counts over the four raw feeds."""
     return data_quality_frame(Inputs(spark, base))

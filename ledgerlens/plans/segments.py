@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.stats import one_hots
 from ledgerlens.plans.profile import profile_features_from
-from ledgerlens.plans.transactions import (monthly_features, salary_regularity_from,
+from ledgerlens.plans.transactions import (monthly_table, salary_regularity_from,
                                            snapshot_trends_from)
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # The nine life stages in rule priority order (the last is the fallback).
 LIFE_STAGES = ["debt_stressed", "mortgage_holder", "young_renter", "young_owner_no_debt",
@@ -50,11 +51,12 @@ def life_stage_from(profile: DataFrame, snapshot: DataFrame, regularity: DataFra
 
 
 def life_stage_frame(inp: Inputs) -> DataFrame:
-    monthly = monthly_features(inp.ledger, inp.customers)
+    monthly = monthly_table(inp)
     return life_stage_from(profile_features_from(inp.customers), snapshot_trends_from(monthly),
                            salary_regularity_from(monthly))
 
 
+@table_job("customer_master", "transaction_ledger")
 def life_stage_segments(spark: SparkSession, base: str) -> DataFrame:
     """One of nine life stages per customer and the loan-target flag."""
     return life_stage_frame(Inputs(spark, base))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.stats import (one_hots, rounded, with_percentile_cuts,
                                         with_population_zscores)
 from ledgerlens.plans.transactions import (FIRST3_TO, LAST3_FROM, SNAPSHOT_FIRST,
-                                           SNAPSHOT_LAST, monthly_features, prior_median,
+                                           SNAPSHOT_LAST, monthly_table, prior_median,
                                            salary_regularity_from)
 from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import table_job
 
 # Weights of the stress score; missed EMIs are standardised but weigh 0.
 STRESS_WEIGHTS = {"z_bounce": 0.40, "z_savings": 0.25, "z_discretionary": 0.20, "z_salary": 0.15}
@@ -85,16 +86,17 @@ def stress_scores_from(customer_ids: DataFrame, monthly: DataFrame,
     return out.withColumn("is_stressed", F.col("stress_high")).select(*STRESS_COLUMNS)
 
 
+@table_job("customer_master", "transaction_ledger")
 def stress_scores(spark: SparkSession, base: str) -> DataFrame:
     """Stress score, z-scores and low/medium/high level per customer."""
     inp = Inputs(spark, base)
-    return stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers))
+    return stress_scores_from(inp.customer_ids, monthly_table(inp))
 
 
 def approx_stress_levels(spark: SparkSession, base: str) -> DataFrame:
     """Stress levels from approximate 40th/75th percentile cut points."""
     inp = Inputs(spark, base)
-    s = stress_scores_from(inp.customer_ids, monthly_features(inp.ledger, inp.customers),
+    s = stress_scores_from(inp.customer_ids, monthly_table(inp),
                            exact=False)
     return s.select("customer_id", "stress_score", "stress_level")
 
@@ -102,7 +104,7 @@ def approx_stress_levels(spark: SparkSession, base: str) -> DataFrame:
 def stress_bounce_check(spark: SparkSession, base: str) -> DataFrame:
     """Size, share and bounce rate of each stress level."""
     inp = Inputs(spark, base)
-    monthly = monthly_features(inp.ledger, inp.customers)
+    monthly = monthly_table(inp)
     s = stress_scores_from(inp.customer_ids, monthly)
     reg = salary_regularity_from(monthly).select("customer_id", "has_bounce")
     j = s.join(reg, "customer_id", "left").select(

@@ -15,8 +15,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.sinks import input_tag
 from ledgerlens.sources.tables import Inputs
+from ledgerlens.sources.versions import note, read_table, replace_table
 
+# The written table of the monthly features and the feeds it is made from.
+MONTHLY_TABLE = "txn_monthly_features"
+MONTHLY_FEEDS = ["customer_master", "transaction_ledger"]
 # Ledger categories used as feature columns, in column order.
 CATEGORIES = ["salary", "business_income", "emi", "rent", "discretionary", "bounce", "suspicious"]
 # Payment channels counted as feature columns.
@@ -114,9 +119,16 @@ def monthly_features(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     Rows dated in the observation window; income ratios use the customer's
     declared income (null for customers missing from the master).
     """
-    in_window = ledger.where((F.col("date") >= F.lit(FEATURE_START))
-                             & (F.col("date") <= F.lit(FEATURE_END)))
-    m = with_monthly_ratios(monthly_aggregates(in_window))
+    return with_income_ratios(monthly_aggregates(in_feature_window(ledger)), customers)
+
+
+def in_feature_window(ledger: DataFrame) -> DataFrame:
+    return ledger.where((F.col("date") >= F.lit(FEATURE_START)) & (F.col("date") <= F.lit(FEATURE_END)))
+
+
+def with_income_ratios(aggregates: DataFrame, customers: DataFrame) -> DataFrame:
+    """All monthly feature columns from the ``aggregates`` of customer-months."""
+    m = with_monthly_ratios(aggregates)
     income = (customers.select("customer_id", "declared_annual_income").distinct()
               .select("customer_id", (F.col("declared_annual_income") / 12)
                       .alias("monthly_declared_income")))
@@ -198,19 +210,35 @@ def salary_regularity_from(monthly: DataFrame) -> DataFrame:
 
 
 def txn_monthly_features(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly cash-flow, category, channel and income-ratio features."""
+    """Monthly cash-flow, category, channel and income-ratio features, written
+    as the table that later jobs read."""
     inp = Inputs(spark, base)
-    return monthly_features(inp.ledger, inp.customers)
+    return replace_table(monthly_features(inp.ledger, inp.customers), base, MONTHLY_TABLE,
+                         inputs=input_tag(spark, base, MONTHLY_FEEDS), ingested_before=ingested_before(inp.ledger_raw))
+
+
+def ingested_before(ledger: DataFrame) -> int:
+    """A time, in microseconds, that all rows of ``ledger`` were ingested before."""
+    return (ledger.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0) + 1
+
+
+def monthly_table(inp: Inputs) -> DataFrame:
+    """The written monthly features, brought up to date first if the feeds have
+    changed since. Jobs that need them don't aggregate the ledger again."""
+    about = note(inp.spark, inp.base, MONTHLY_TABLE)
+    if about and about.get("inputs") == input_tag(inp.spark, inp.base, MONTHLY_FEEDS):
+        return read_table(inp.spark, inp.base, MONTHLY_TABLE)
+    return txn_monthly_features(inp.spark, inp.base)
 
 
 def snapshot_trends(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot-window trend features of five monthly signals."""
-    return snapshot_trends_from(txn_monthly_features(spark, base))
+    return snapshot_trends_from(monthly_table(Inputs(spark, base)))
 
 
 def salary_regularity(spark: SparkSession, base: str) -> DataFrame:
     """Salary/EMI/bounce regularity, missed-EMI count and warning flags."""
-    return salary_regularity_from(txn_monthly_features(spark, base))
+    return salary_regularity_from(monthly_table(Inputs(spark, base)))
 
 
 def txn_snapshot_features(monthly: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ rules. Of two writers at the same time, the last to finish wins.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.sinks import _fs, exists, output_root, text_tag
+from ledgerlens.sources.sinks import _fs, exists, input_tag, output_root, text_tag
 
 
 def table_folder(spark: SparkSession, base: str, name: str) -> str:
@@ -70,3 +72,18 @@ def replace_table(df: DataFrame, base: str, name: str, partition_by: list[str] |
         if number > int((_commits(spark, folder) or ["0"])[-1]) + 1:
             raise OSError(f"could not switch {folder} to {version}")
     return spark.read.schema(df.schema).parquet(f"{folder}/{version}").select(*df.columns)
+
+
+def table_job(*feeds: str, partition_by: list[str] | None = None) -> Callable:
+    """Makes a job (spark, base) -> DataFrame write its result as the table of
+    its own name, replacing the one before, and return what was written. The
+    table's note names the state of the ``feeds`` that it was made from."""
+
+    def wrap(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @functools.wraps(job)
+        def run(spark: SparkSession, base: str) -> DataFrame:
+            return replace_table(job(spark, base), base, job.__name__, partition_by, inputs=input_tag(spark, base, list(feeds)))
+
+        return run
+
+    return wrap

@@ -8,9 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import statements
+from ledgerlens.plans import monthly_refresh, statements, transactions
 from ledgerlens.sources import versions
-from ledgerlens.sources.tables import LEDGER_RAW, type_ledger
+from ledgerlens.sources.tables import CUSTOMER_MASTER, LEDGER_RAW, Inputs, type_ledger
 
 START = dt.datetime(2025, 1, 1)
 
@@ -60,3 +60,36 @@ def test_statement_lookup_reads_one_folder(spark, sf_tiny):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(folder" in plan and f"EqualTo(customer_id,{busiest})" in plan
     assert statements.statement_of(spark, sf_tiny, "nobody").count() == 0
+
+
+def feeds(spark, folder, rows):
+    """Writes made-up ledger lines and two customers as the feeds of ``folder``."""
+    spark.createDataFrame(rows, LEDGER_RAW).write.mode("overwrite").parquet(f"{folder}/transaction_ledger.parquet")
+    customers = [("C1", 30, 5, 120000.5, 0, None, 1.0, 700, "salaried", "metro", "owned"), ("C2", 30, 5, None, 0, None, 1.0, 700, "salaried", "metro", "owned")]
+    spark.createDataFrame(customers, CUSTOMER_MASTER).write.mode("overwrite").parquet(f"{folder}/customer_master.parquet")
+
+
+def test_refresh_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
+    pick, folder = random.Random(4), str(tmp_path)
+    rows = [line(f"t{k}", pick.choice(["12.34", "-0.10", "-99.99", "NA", None, "1000000.01"]), 60 * k, date=pick.choice(["2024-12-31", "2025-01-15 10:00:00", "2025-02-01", "2025-06-20", "bad"]),
+                 customer=pick.choice(["C1", "C2", "C3"])) for k in range(200)]
+    rows += rows[150:170]
+    feeds(spark, folder, rows[:120])
+    transactions.txn_monthly_features(spark, folder)
+    feeds(spark, folder, rows)
+    # Stopped before the table is switched: the old one stays, and the next refresh starts anew.
+    write = monthly_refresh.replace_table
+    with monkeypatch.context() as m:
+        m.setattr(monthly_refresh, "replace_table", lambda df, base, name, **about: 1 / 0 if name == monthly_refresh.MONTHLY_TABLE else write(df, base, name, **about))
+        with pytest.raises(ZeroDivisionError):
+            monthly_refresh.refresh_monthly_features(spark, folder)
+    changed = monthly_refresh.refresh_monthly_features(spark, folder).collect()
+    assert changed and all(r.txn_count == r.txn_count_before + r.new_rows for r in changed)
+    inp = Inputs(spark, folder)
+    full = sorted(map(str, transactions.monthly_features(inp.ledger, inp.customers).collect()))
+    published = lambda: sorted(map(str, versions.read_table(spark, folder, "txn_monthly_features").collect()))
+    assert published() == full
+    assert monthly_refresh.refresh_monthly_features(spark, folder).count() == 0 and published() == full
+    report = monthly_refresh.monthly_features_refresh(spark, folder, START + dt.timedelta(days=3)).collect()
+    assert published() == full and report
+    assert sorted(monthly_refresh.monthly_features_refresh(spark, folder, START + dt.timedelta(days=3)).collect()) == sorted(report) and published() == full
