@@ -2,14 +2,21 @@
 language choice, intent mix, guardrail audit and loan-slot filling.
 
 Per-message readings are JVM expressions over each user turn. What depends on
-the order of turns (language choice, loan slots) is found by grouped minima
-over (turn, time) instead of collecting a conversation.
+the order of turns is found without collecting a conversation: the language
+choice by grouped minima over (turn, time), loan applications in one pass over
+sorted readings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlens.functions import chat, requests
 from ledgerlens.plans.portfolio import Portfolio, assistant_loan_offer
@@ -157,51 +164,75 @@ def guardrail_audit(spark: SparkSession, base: str) -> DataFrame:
 #: The slots of a loan application in the order they are asked for, and the
 #: reading that fills each.
 SLOTS = {"income": "amount", "purpose": "purpose", "amount": "amount", "consent": "consent"}
-READINGS = "conv_id long, turn int, sent_at timestamp, loan boolean, service string, amount double, purpose string, consent boolean, text_key long"
+READINGS = "conv_id long, turn int, sent_at timestamp, loan boolean, aside boolean, amount double, purpose string, consent boolean, text_key long"
+APPLICATIONS = "conv_id long, application int, income double, purpose string, amount double, consent boolean, retries long, interruptions long, state string"
 
 
 def turn_readings(chats: DataFrame) -> DataFrame:
-    """What each user message says that matters for a loan application."""
+    """What each user message says that matters for a loan application. An
+    ``aside`` asks about another service or what a loan would cost."""
     text = F.col("text")
+    aside = F.coalesce(requests.service(text) != "new_loan", F.lit(False)) | requests.asks_quote(text)
     return (chats.where((F.col("role") == "user") & text.isNotNull())
-            .select("conv_id", "turn", "sent_at", requests.mentions(text, "loan", "borrow").alias("loan"), requests.service(text).alias("service"),
+            .select("conv_id", "turn", "sent_at", requests.mentions(text, "loan", "borrow").alias("loan"), aside.alias("aside"),
                     requests.amount(text).alias("amount"), requests.purpose(text).alias("purpose"), chat.consent(text).alias("consent"), F.xxhash64(text).alias("text_key")))
 
 
+def follow_applications(turns: Iterable[dict]) -> Iterator[dict]:
+    """The loan applications in ``turns``, which are in order and may belong to
+    several conversations, one after the other."""
+    now, last, number = None, None, 0
+    for turn in turns:
+        key = turn["conv_id"], turn["turn"], turn["sent_at"], turn["text_key"]
+        if key == last:
+            continue  # the same message again
+        if last is None or key[0] != last[0]:
+            if now:
+                yield now
+            now, number = None, 0
+        last = key
+        if now is None:
+            if turn["loan"] and not turn["aside"]:
+                number += 1
+                now = {"conv_id": key[0], "application": number, **dict.fromkeys(SLOTS), "purpose": turn["purpose"], "retries": 0, "interruptions": 0, "state": "open"}
+            continue
+        slot = next(s for s in SLOTS if now[s] is None)
+        if turn["aside"]:
+            now["interruptions"] += 1
+        elif turn[SLOTS[slot]] is None:
+            now["retries"] += 1
+        else:
+            now[slot] = turn[SLOTS[slot]]
+            if slot == "consent":
+                yield {**now, "state": "complete" if now[slot] else "declined"}
+                now = None
+    if now:
+        yield now
+
+
 def fill_slots(readings: DataFrame) -> DataFrame:
-    """One row per conversation that asks for a loan: the slots, how often the
-    customer had to be asked again (retries), how many messages were about
-    another service (interruptions), and the state of the application.
-
-    An application begins with the first message that speaks of a loan. Each
-    slot takes the first fitting message after the one that filled the slot
-    before it; a purpose named when asking for the loan counts as well. Each
-    step is a grouped minimum, so a long conversation is never held in one place.
+    """One row per loan application: the slots, how often the customer had to be
+    asked again (retries), how many messages were about something else
+    (interruptions), and its state: open, complete or declined.
+
+    An application begins with a message that asks for a loan; a purpose named
+    there counts. Each slot takes the next message that fits, asides left out.
+    Once consent is given or refused, another request begins the next
+    application of the conversation.
+
+    Conversations are sorted and read in one pass that remembers the present
+    application only, so a very long one takes no more memory than a short one.
     """
-    place = F.struct("turn", "sent_at", "text_key")
-    turns = readings.dropDuplicates(["conv_id", "turn", "sent_at", "text_key"]).withColumn("place", place)
-    found = turns.where("loan").groupBy("conv_id").agg(F.min(F.struct("place", "purpose")).alias("begin"))
-    found = found.select("conv_id", F.col("begin.place").alias("begin"), F.col("begin.place").alias("last"), F.col("begin.purpose").alias("asked_for"))
-    for slot, reading in SLOTS.items():
-        fits = turns.where(F.col(reading).isNotNull()).select("conv_id", "place", F.col(reading).alias("value"))
-        first = (fits.join(found.select("conv_id", "last"), "conv_id").where("place > last").groupBy("conv_id")
-                 .agg(F.min(F.struct("place", "value")).alias("next")))
-        known = F.col("asked_for").isNotNull() if slot == "purpose" else F.lit(False)
-        reached = F.when(known, F.col("last")).otherwise(F.col("next.place"))
-        value = F.when(known, F.col("asked_for")).otherwise(F.col("next.value")) if slot == "purpose" else F.col("next.value")
-        # A slot that stays open leaves nothing after it to be filled.
-        found = found.join(first, "conv_id", "left").withColumn(slot, value).withColumn("last", reached).drop("next")
-        found = found.withColumn(f"{slot}_at", F.col("last"))
-    filled = F.array(*(F.col(f"{slot}_at") for slot in SLOTS))
-    during = turns.select("conv_id", "place", "service").join(found.select("conv_id", "begin", "last", filled.alias("filled")), "conv_id")
-    during = during.where((F.col("place") > F.col("begin")) & (F.col("last").isNull() | (F.col("place") <= F.col("last"))) & ~F.coalesce(F.array_contains("filled", F.col("place")), F.lit(False)))
-    other = F.col("service").isNotNull() & ~F.col("service").isin("new_loan", "loan_rates")
-    counts = during.groupBy("conv_id").agg(F.count_if(~other | F.col("service").isNull()).alias("retries"), F.count_if(other).alias("interruptions"))
-    state = F.when(F.col("consent"), "complete").when(~F.col("consent"), "declined").otherwise("open")
-    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return found.join(counts, "conv_id", "left").select("conv_id", *SLOTS, zero("retries"), zero("interruptions"), state.alias("state"))
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = follow_applications(turn for batch in batches for turn in batch.to_pylist())
+        while part := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist(part, schema)
+
+    schema = to_arrow_schema(T.StructType.fromDDL(APPLICATIONS))
+    order = ["conv_id", "turn", "sent_at", "text_key"]
+    return readings.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(follow, APPLICATIONS)
 
 
 def conversation_slot_filling(spark: SparkSession, base: str) -> DataFrame:
-    """Loan-application slots of every conversation that asks for a loan."""
+    """Every loan application of every conversation, with its slots."""
     return fill_slots(turn_readings(Inputs(spark, base).chats))

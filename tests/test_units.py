@@ -126,11 +126,20 @@ def test_loan_slots(spark):
         3: ["need a loan", "hmm", "card"],
         4: ["hello", "balance"],
         5: ["5 lakh", "yes", "need a loan", "40k", None, "car", "90,000"],
+        6: ["need a loan", "60000", "education", "3 lakh", "no", "balance please", "I want a car loan now", "60000", "2 lakh", "yes", "thanks"],
+        7: ["i want a loan", "EMI for a 2 lakh loan?", "45,000", "what is the interest rate", "business", "7 lakh"],
     }
     rows = [(c, 2 * k + 1, "user", None, t, None) for c, texts in talks.items() for k, t in enumerate(texts)]
     rows += [(1, 2, "assistant", None, "Please tell me your income: 99999", None), rows[0]]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, customer_id string, text string, sent_at timestamp")
-    got = {r.conv_id: tuple(r)[1:] for r in fill_slots(turn_readings(turns)).collect()}
+    found = fill_slots(turn_readings(turns)).collect()
+    # A declined application can be followed by another one; questions fill no slot.
+    assert {(r.conv_id, r.application): tuple(r)[2:] for r in found if r.conv_id > 5} == {
+        (6, 1): (60_000.0, "education", 300_000.0, False, 0, 0, "declined"),
+        (6, 2): (60_000.0, "auto", 200_000.0, True, 0, 0, "complete"),
+        (7, 1): (45_000.0, "business", 700_000.0, None, 0, 2, "open"),
+    }
+    got = {r.conv_id: tuple(r)[2:] for r in found if r.conv_id <= 5}
     assert got == {
         1: (50_000.0, "home", 500_000.0, True, 1, 1, "complete"),
         2: (30_000.0, "auto", 200_000.0, False, 0, 0, "declined"),
