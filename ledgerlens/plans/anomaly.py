@@ -197,6 +197,15 @@ def anomaly_alert_levels(spark: SparkSession, base: str) -> DataFrame:
     return anomaly_frames(Inputs(spark, base))["alerts"]
 
 
+def high_alert_flag_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Share of high-alert customers with each hard warning flag. Hard flags
+    alone make a high alert, so the isolation forest is not needed."""
+    inp = Inputs(spark, base)
+    high = hard_flags_frame(inp).where("hard_flag_count >= 1").join(monthly_all(inp.ledger).select("customer_id").distinct(), "customer_id", "left_semi")
+    counts = high.agg(F.count("*").alias("all"), *(F.count_if(F.col(f) == 1).alias(f) for f in HARD_FLAGS))
+    return counts.unpivot("all", HARD_FLAGS, "flag", "customers").select("flag", "customers", F.try_divide("customers", "all").alias("share"))
+
+
 def anomaly_flag_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Forest flag against window-dressing customers; alert x stress table."""
     fr = anomaly_frames(Inputs(spark, base))

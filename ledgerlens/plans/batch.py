@@ -1,4 +1,4 @@
-"""The batch run: typed tables, then every feature table in dependency order.
+"""The batch runs: typed tables and every feature table, then every model.
 
 Each job reads the published tables of the jobs before it (the typed
 ledger is partitioned by month, so the feature window prunes partitions)
@@ -6,6 +6,10 @@ and publishes its own table atomically into the run folder. The run folder
 is named by a fingerprint of the input files: rerunning after a stop finds
 the finished tables, skips them and writes the rest, giving the same tables
 as one uninterrupted run.
+
+The model run trains from the same state of the feeds. Its jobs find the models
+of that state where the job that trained them has saved them, and each job's
+result replaces the table of the run before.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import anomaly, models, narration
 from ledgerlens.plans.behavior import behavior_features_from
 from ledgerlens.plans.matrix import labels_joined_from, model_matrix_from
 from ledgerlens.plans.profile import profile_features_from
@@ -24,6 +29,7 @@ from ledgerlens.plans.transactions import (monthly_features, salary_regularity_f
                                            snapshot_trends_from, txn_snapshot_features)
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import LEDGER_TYPED, Inputs
+from ledgerlens.sources.versions import note, read_table, replace_table
 
 RUN_FEEDS = ["customer_master", "loan_labels", "transaction_ledger", "behavioral_log"]
 
@@ -82,3 +88,24 @@ def run_feature_build(spark: SparkSession, base: str, root: str | None = None) -
 def feature_build_run(spark: SparkSession, base: str) -> DataFrame:
     """Run (or resume) the batch feature build; rows written per job."""
     return run_feature_build(spark, base).counts()
+
+
+#: Jobs of the model run, each after those whose models or results it needs.
+MODEL_JOBS = (
+    narration.narration_classifier, narration.narration_predictions, narration.narration_probe_ablation,
+    models.propensity_model, models.feature_importance, models.product_model, models.next_best_offers,
+    anomaly.isolation_forest_flags, anomaly.hard_anomaly_flags, anomaly.anomaly_alert_levels,
+    anomaly.anomaly_flag_evaluation, anomaly.injected_anomaly_recall,
+)
+
+
+def model_build_run(spark: SparkSession, base: str) -> DataFrame:
+    """Train and evaluate every model and write predictions, offers and alerts;
+    rows written per job. After a stop, jobs already done are not repeated."""
+    state, rows = sinks.input_tag(spark, base, [*RUN_FEEDS, "narration_probes"]), []
+    for job in MODEL_JOBS:
+        name = job.__name__
+        if (note(spark, base, name) or {}).get("model_run") != state:
+            replace_table(job(spark, base), base, name, model_run=state)
+        rows.append((name, read_table(spark, base, name).count()))
+    return spark.createDataFrame(rows, "job string, rows bigint")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.anomaly import anomaly_scores_from, monthly_all
 from ledgerlens.plans.matrix import customer_applied
 from ledgerlens.plans.profile import age_band
 from ledgerlens.sources.tables import Inputs
@@ -14,6 +15,7 @@ from ledgerlens.sources.tables import Inputs
 # Histogram bins per attribute (customer attributes over distinct master rows).
 CUSTOMER_HISTOGRAMS = {"age": 20, "declared_annual_income": 30, "bureau_score_proxy": 30}
 EVENT_HISTOGRAMS = {"session_duration_seconds": 40}
+ANOMALY_BINS = 20
 # Ledger categories whose customers are counted as warning signals.
 SIGNAL_CATEGORIES = ["bounce", "window_dressing", "suspicious"]
 # Quantiles of rows per customer for sizing checks.
@@ -153,6 +155,21 @@ def signal_customer_counts(spark: SparkSession, base: str) -> DataFrame:
                     "top_narration"))
 
 
+def warning_signal_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and customers of each warning category per day, to see whether
+    warnings cluster late. Lines without a readable date are left out."""
+    led = Inputs(spark, base).ledger.where(F.col("true_category").isin(SIGNAL_CATEGORIES) & F.col("date").isNotNull())
+    return led.groupBy(F.col("true_category").alias("category"), F.to_date("date").alias("day")).agg(
+        F.count("*").alias("rows"), F.count_distinct("customer_id").alias("customers"))
+
+
+def anomalous_month_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Customers by number of anomalous months, in equal-width bins."""
+    scores = anomaly_scores_from(monthly_all(Inputs(spark, base).ledger))
+    months = scores.select(F.lit("months").alias("attribute"), F.col("anomaly_months_count").cast("double").alias("x"))
+    return equal_width_histogram(months, {"months": ANOMALY_BINS}).select("bin", "lower", "upper", F.col("n").alias("customers"))
+
+
 def applied_converted_crosstab(spark: SparkSession, base: str) -> DataFrame:
     """Applied flag against converted flag, inconsistent labels visible."""
     lab = Inputs(spark, base).labels
