@@ -52,11 +52,11 @@ class PieceMemo(dict):
     ``pack`` turns a list of ids into a value that ``+`` joins (a count or
     bytes). Callers pass pieces between which no token can reach. A piece that
     ends in punctuation after a Latin letter is taken apart there, because
-    both tokenizers used here always start anew at that point; pieces with a
-    special string stay whole. Bounded: cleared when it holds ``limit`` pieces.
+    both tokenizers used here always start anew at that point (but for U+0130,
+    whose lower case ends in a combining dot); pieces with a special string stay whole. Bounded: cleared when it holds ``limit`` pieces.
     """
 
-    SPLIT = re.compile(r"(.*[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F])([!-@\[-`{-~]+)", re.S)
+    SPLIT = re.compile(r"(.*[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u012F\u0131-\u024F])([!-@\[-`{-~]+)", re.S)
 
     def __init__(self, definition: str, pack, limit: int = 1_200_000):
         from tokenizers import Tokenizer

@@ -79,7 +79,7 @@ def passing(lines: Column, noise_share: float) -> Column:
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, most_lost: float = 0.5, noise_share: float = 0.05) -> DataFrame:
-    """``docs`` with one more column, ``quality``, a struct of: n_words;
+    """``docs`` with the column ``quality`` (in place of one of that name), a struct of: n_words;
     word_chars, characters in words; n_symbols; n_dup_lines, lines with a word
     that equal an earlier line; n_repeat_words, words in repeated three-word
     windows; base_failed, by the rules on words; clean_text, the lines that
@@ -109,8 +109,8 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, mo
 
 def clean_documents(docs: DataFrame, **rules: float) -> DataFrame:
     """The documents that are kept, with failing lines taken out."""
-    judged = judge(docs, **rules).where("quality.kept")
-    return judged.withColumn("text", F.col("quality.clean_text")).drop("quality")
+    judged = judge(docs.select(F.struct("*").alias("row"), "text"), **rules).where("quality.kept")
+    return judged.select(*(F.col("quality.clean_text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

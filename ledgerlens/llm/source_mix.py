@@ -76,8 +76,10 @@ def slots(goals: DataFrame, block: int, shards: int, seed: int, chunk: int = 409
     plan = (goals.where("source_size > 0").select("source", F.floor(size / block).alias("full"), F.ceil(size / block).alias("blocks"), size.alias("size"), goal.alias("goal"))
             .withColumn("passes", F.floor(F.col("goal") / F.col("size"))).withColumn("rest", F.col("goal") % F.col("size"))
             .withColumn("n", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block)).where("n > 0"))
-    # Ranges first, dealt out, then their slots: one source may have most of them.
-    ranges = plan.withColumn("range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk)))).repartition("source", "range")
+    # Ranges first, dealt out, then their slots: one source may have most of them. A fixed
+    # number of parts keeps Spark from putting the ranges, which are few, into one task.
+    parts = 32 + int((goals.agg(F.sum("target")).first()[0] or 0) / block / 1_000_000)
+    ranges = plan.withColumn("range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk)))).repartition(parts, "source", "range")
     each = ranges.withColumn("slot", F.explode(F.sequence(F.col("range") * chunk, F.least(F.col("n"), (F.col("range") + 1) * chunk) - 1)))
     index, number = F.col("slot") % F.col("blocks"), F.floor(F.col("slot") / F.col("blocks"))
     each = each.withColumn("pass", number).withColumn("index", index)
@@ -100,7 +102,8 @@ def mix(docs: DataFrame, block: int = 64, shards: int = 64, seed: int = 1) -> tu
     goals = written(targets(lines.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix_targets")
     end = F.col("begin") + F.col("size")
     pieces = (lines.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((end - 1) / block)))))
-    taken = slots(goals, block, shards, seed).withColumnRenamed("source", "s").withColumnRenamed("block", "b")
+    # Written first, so that Spark knows the size of the table before it chooses how to join it.
+    taken = written(slots(goals, block, shards, seed), "mix_slots").withColumnRenamed("source", "s").withColumnRenamed("block", "b")
     start = F.col("block") * block
     mixture = (pieces.join(taken, pieces["source"].eqNullSafe(taken["s"]) & (pieces["block"] == taken["b"]))
                .select("source", "bucket", "place", "shard", "block", "pass", F.greatest(start - F.col("begin"), F.lit(0)).alias("from_word"),

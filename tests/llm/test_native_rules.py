@@ -38,6 +38,8 @@ def test_bad_lines_go_and_bad_documents_too(spark):
     docs = spark.createDataFrame([(1, f"{menu}\n{good}\nClick here", "x", "y"), (2, f"{noise}\n{good}", "x", "y"), (3, good, "x", "y"), (3, good, "x", "y"), (None, "few", "x", "y")], DOCS)
     got = [(r.doc_id, r.text) for r in line_quality.clean_documents(docs.drop("quality")).orderBy("doc_id").collect()]
     assert got == [(1, good), (3, good), (3, good)]
+    both = line_quality.clean_documents(docs)
+    assert both.columns == docs.columns and {r.quality for r in both.collect()} == {r.quality for r in docs.collect()}
     assert line_quality.clean_documents(docs.limit(0)).count() == 0
 
 

@@ -17,6 +17,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "word", "Two  spaces\t\tand\n\n a tab ", "it's we're 'S don't' o'", "naïve café — déjà vu... ÀÉ!",
     "a  b  c\x1cd\x85 e", "end<|endoftext|>of <|endoftext|> text|>", "数字１２ и слово, ΟΔΟΣ ΟΔΟΣ.", "x²3 12,345.67 #tag## $$$%%",
     "é ́e", "🙂🙂 ok🙂", "same text", "same text", "word " * 3000, "a" * 30_000,
+    "\u0130... \u0130- \u0130\" A\u0130! \u0131.",
 ]
 
 
