@@ -16,6 +16,7 @@ from ledgerlens.sources.tables import Inputs
 CUSTOMER_HISTOGRAMS = {"age": 20, "declared_annual_income": 30, "bureau_score_proxy": 30}
 EVENT_HISTOGRAMS = {"session_duration_seconds": 40}
 ANOMALY_BINS = 20
+LOAN_PRODUCTS = ["personal", "home", "auto", "mortgage"]
 # Ledger categories whose customers are counted as warning signals.
 SIGNAL_CATEGORIES = ["bounce", "window_dressing", "suspicious"]
 # Quantiles of rows per customer for sizing checks.
@@ -170,6 +171,24 @@ def anomalous_month_histogram(spark: SparkSession, base: str) -> DataFrame:
     return equal_width_histogram(months, {"months": ANOMALY_BINS}).select("bin", "lower", "upper", F.col("n").alias("customers"))
 
 
+def loan_journey_dropoff(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who viewed a loan product, then tried its calculator, applied
+    for it and got it, per product and city tier, with the share that each step
+    keeps. Customers unknown to the master are left out."""
+    inp = Inputs(spark, base)
+    seen = inp.events.where(F.col("timestamp").isNotNull() & F.col("product_viewed").isin(LOAN_PRODUCTS))
+    at = lambda kind, pick: pick(F.when(F.col("event_type") == kind, F.col("timestamp")))
+    steps = seen.groupBy("customer_id", F.col("product_viewed").alias("product")).agg(
+        at("product_page_view", F.min).alias("viewed"), at("loan_calculator_used", F.max).alias("last_use")).where("viewed is not null")
+    loans = inp.labels.where("applied_flag = 1").groupBy("customer_id", F.lower(F.trim("loan_type")).alias("product")).agg(F.max((F.coalesce("converted_flag", F.lit(0)) == 1)).alias("got"))
+    j = (steps.join(loans.withColumn("asked", F.lit(True)), ["customer_id", "product"], "left")
+         .join(inp.customers_distinct.select("customer_id", "city_tier"), "customer_id"))
+    used = F.coalesce(F.col("last_use") >= F.col("viewed"), F.lit(False))
+    asked = used & F.coalesce("asked", F.lit(False))
+    counts = j.groupBy("product", "city_tier").agg(F.count("*").alias("viewed"), F.count_if(used).alias("calculated"), F.count_if(asked).alias("applied"), F.count_if(asked & F.col("got")).alias("converted"))
+    return counts.select("*", *(F.try_divide(b, a).alias(f"{b}_rate") for a, b in zip(["viewed", "calculated", "applied"], ["calculated", "applied", "converted"])))
+
+
 def applied_converted_crosstab(spark: SparkSession, base: str) -> DataFrame:
     """Applied flag against converted flag, inconsistent labels visible."""
     lab = Inputs(spark, base).labels
