@@ -31,12 +31,13 @@ def count_uses(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         uses += len(batch)
         first = sorted([*first, *batch["received"].tolist()])[:ENOUGH]
     state.update((first, uses))
-    yield pd.DataFrame({"customer_id": [key[0]], "reached": pd.array([first[-1] if uses >= ENOUGH else None], "Int64"), "uses": [uses]})
+    yield pd.DataFrame({"customer_id": [key[0]], "reached": [first[-1]], "uses": [uses]})
 
 
 def calculator_uses(spark: SparkSession, base: str) -> DataFrame:
     """(customer_id, reached, uses) of the master's customers who used the loan
-    calculator; ``reached`` is when the eighth use was received, in microseconds."""
+    calculator; ``reached`` is when the eighth use (or the last, if there are
+    fewer) was received, in microseconds."""
     root = stream_folder(spark, "intent_leads", base)
     used = read_feed_stream(spark, base, "behavioral_log").where("event_type = 'loan_calculator_used'").dropDuplicates(["event_id"])
     known = used.join(Inputs(spark, base).customer_ids, "customer_id", "left_semi").select("customer_id", F.unix_micros("received_at").alias("received"))
