@@ -32,7 +32,7 @@ from ledgerlens.llm.common import documents, written
 
 SIDE, PAIR, ORDERS = 7, 2, 8
 #: Buckets of more sets are crowded; size of the parts that crowds are dealt into.
-FEW, PART_SETS, PART_BYTES = 32, 1000, 8_000_000
+FEW, PART_SETS, PART_BYTES = 32, 1000, 16_000_000
 HASHES = 2 * SIDE * PAIR
 RANDOM = np.random.default_rng(20240229)
 FACTORS = RANDOM.integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -107,15 +107,12 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the ``wanted`` nodes, each from the text of one row.
-    Of every member the lower 32 bits are kept: two sets of n members then
-    share n * n / 2**32 by chance, far less than one for all but huge texts,
-    and never more than a tiny part of them."""
+    """(node, shingles) of the ``wanted`` nodes, each from the text of one row."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers: dict = {}
         for batch in batches:
-            sets = [np.sort(shingle_set(t.as_py(), size, powers).astype("u4")).tobytes() for t in batch.column(1)]
+            sets = [shingle_set(t.as_py(), size, powers).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     return docs.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text").mapInArrow(rows, "node long, shingles binary")
@@ -173,7 +170,7 @@ def links_in_crowds(buckets: DataFrame, roots: DataFrame, sets: DataFrame, simil
     def compare(rows: pa.Table) -> pa.Table:
         part, node, root = (rows[c].to_numpy() for c in ("part", "node", "root"))
         found = [np.zeros((2, 0), "i8")]
-        shingles = [np.frombuffer(s.as_py(), "u4") for s in rows["shingles"]]
+        shingles = [np.frombuffer(s.as_py(), "u8") for s in rows["shingles"]]
         lengths = np.array([len(s) for s in shingles])
         numbers = np.unique(np.concatenate(shingles), return_inverse=True)[1]
         ends = np.cumsum(lengths)
@@ -211,7 +208,7 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def check(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, "u4"), np.frombuffer(y, "u4")
+            x, y = np.frombuffer(x, "u8"), np.frombuffer(y, "u8")
             if min(len(x), len(y)) < similarity * max(len(x), len(y)) - 1e-9:
                 return False
             both = np.concatenate([x, y])
