@@ -1,10 +1,12 @@
-"""Licence notices in documents, found from their rarest words.
-
-Every notice is a short template with a key phrase that must be there word for
-word. How rare its words are is counted over all documents. Only places of a
-notice's rarest key word are looked at: there the template is laid over the
-text by relative position, its key phrase is verified, and the share of its
-words that stand where they should, weighted by rarity, is the score.
+"""Licence notices in documents, found by an index of their rarest words.
+
+A notice is made of clauses, each with a key phrase that must be there word for
+word. The index lists, for the two rarest words of every key phrase, the
+clauses they are in and their position there; how rare words are is counted
+over all documents. A document looks up the indexed words it holds. Where two of
+them point to the same clause starting at the same place, the clause is laid
+over the text, its key phrase is verified, and the share of its words that
+stand where they should, weighted by rarity, is the score.
 """
 
 from __future__ import annotations
@@ -20,22 +22,43 @@ from ledgerlens.llm.line_quality import let
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Label -> phrases that by themselves name a licence or a claim of rights.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
-#: Label -> notice, with its key phrase between brackets.
+#: Label -> clauses of its notices, each with its key phrase between brackets.
 NOTICES = {
-    "apache-2.0": "licensed under the [apache license version 2 0]",
-    "mit": "released under the [mit license]",
-    "mit-grant": "[permission is hereby granted free of charge] to any person obtaining a copy of this software",
-    "bsd": "[redistribution and use in source and binary forms] with or without modification are permitted",
-    "isc": "[permission to use copy modify and or distribute this software] for any purpose with or without fee is hereby granted",
-    "mpl-2.0": "this source code form is subject to the terms of the [mozilla public license v 2 0]",
-    "lgpl": "under the terms of the gnu [lesser general public license]",
-    "agpl": "under the terms of the gnu [affero general public license]",
-    "gpl-3.0": "this work is licensed under the gnu [general public license version 3]",
-    "gpl-2.0": "this work is licensed under the gnu [general public license version 2]",
-    "cc-by-nc": "licensed under [cc by nc] 4 0",
-    "cc-by-sa": "licensed under [cc by sa] 4 0",
-    "cc0": "to the extent possible under law the author has [waived all copyright and related] or neighboring rights to this work",
-    "unlicense": "this is free and unencumbered software [released into the public domain]",
+    "apache-2.0": [
+        "licensed under the [apache license version 2 0]",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at http www [apache org licenses license 2 0]",
+    ],
+    "mit": ["released under the [mit license]"],
+    "mit-grant": [
+        "[permission is hereby granted free of charge] to any person obtaining a copy of this software and associated documentation files the software "
+        "to deal in the software without restriction",
+        "the above copyright notice and this permission notice shall be included in [all copies or substantial portions of the software]",
+    ],
+    "bsd": [
+        "[redistribution and use in source and binary forms] with or without modification are permitted provided that the following conditions are met",
+        "[redistributions of source code must retain the above copyright notice] this list of conditions and the following disclaimer",
+        "[redistributions in binary form must reproduce the above copyright notice] this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution",
+    ],
+    "isc": ["[permission to use copy modify and or distribute this software] for any purpose with or without fee is hereby granted"],
+    "mpl-2.0": ["this source code form is subject to the terms of the [mozilla public license v 2 0]"],
+    "lgpl": ["under the terms of the gnu [lesser general public license]"],
+    "agpl": ["under the terms of the gnu [affero general public license]"],
+    "gpl-3.0": [
+        "this work is licensed under the gnu [general public license version 3]",
+        "under the terms of the gnu [general public license as published by the free software foundation either version 3]",
+    ],
+    "gpl-2.0": [
+        "this work is licensed under the gnu [general public license version 2]",
+        "under the terms of the gnu [general public license as published by the free software foundation either version 2]",
+    ],
+    "cc-by-nc": ["licensed under [cc by nc] 4 0"],
+    "cc-by-sa": ["licensed under [cc by sa] 4 0"],
+    "cc0": ["to the extent possible under law the author has [waived all copyright and related] or neighboring rights to this work"],
+    "unlicense": [
+        "this is free and unencumbered software [released into the public domain]",
+        "[anyone is free to copy modify publish use compile sell or distribute this software] either in source code form or as a compiled binary",
+    ],
 }
 
 
@@ -49,9 +72,10 @@ def words_of(text: Column) -> Column:
 def templates() -> list[tuple[str, list[str], int, int]]:
     """(label, words, first key word, words in the key phrase)."""
     found = [(label, phrase.split(), 0, len(phrase.split())) for label, phrase in PHRASES.items()]
-    for label, notice in NOTICES.items():
-        before, key, after = notice.replace("]", "[").split("[")
-        found.append((label, (before + key + after).split(), len(before.split()), len(key.split())))
+    for label, clauses in NOTICES.items():
+        for clause in clauses:
+            before, key, after = clause.replace("]", "[").split("[")
+            found.append((label, (before + key + after).split(), len(before.split()), len(key.split())))
     return found
 
 
@@ -76,29 +100,37 @@ def find_licenses(docs: DataFrame, idf: dict[str, float] | None = None) -> DataF
     columns are ignored.
     """
     idf = rarity(docs) if idf is None else idf
-    rows = []
-    for label, words, key, n in templates():
-        anchor = max(range(key, key + n), key=lambda k: (idf[words[k]], -k))
+    clauses, postings = [], {}
+    for number, (label, words, key, n) in enumerate(templates()):
+        for at in sorted(range(key, key + n), key=lambda k: -idf[words[k]])[:2]:
+            postings.setdefault(words[at], []).append(F.struct(F.lit(number).alias("clause"), F.lit(at).alias("at")))
         whole = sum(idf[w] for w in words)
-        rows.append(F.struct(
-            F.lit(label).alias("label"), F.lit(label in PHRASES).alias("base"), F.lit(words[anchor]).alias("anchor"), F.lit(anchor).alias("at"),
+        clauses.append(F.struct(
+            F.lit(label).alias("label"), F.lit(label in PHRASES).alias("base"),
             F.array(*(F.struct(F.lit(k).alias("k"), F.lit(w).alias("word"), F.lit(idf[w] / whole).alias("weight"), F.lit(key <= k < key + n).alias("key"))
                       for k, w in enumerate(words))).alias("words")))
-    anchors = sorted({r for _, words, key, n in templates() for r in [max(words[key:key + n], key=lambda w: idf[w])]})
+    index = F.create_map(*(c for word, places in sorted(postings.items()) for c in (F.lit(word), F.array(*places))))
 
     def stands(words: Column, start: Column, w: Column) -> Column:
         return F.coalesce(F.get(words, start + w.k) == w.word, F.lit(False)) & (start + w.k >= 0)
 
-    def matches(words: Column, place: Column) -> Column:
-        """Notices whose anchor stands at ``place`` and whose key phrase is there."""
-        here = F.filter(F.array(*rows), lambda t: (t.anchor == F.get(words, place)) & F.forall(t.words, lambda w: ~w.key | stands(words, place - t["at"], w)))
-        return F.transform(here, lambda t: F.struct(
-            t.label.alias("label"), t.base.alias("base"), (place - t["at"]).cast("long").alias("start"),
-            F.aggregate(t.words, F.lit(0.0), lambda a, w: a + F.when(stands(words, place - t["at"], w), w.weight).otherwise(0.0)).alias("share")))
+    def starts(words: Column) -> Column:
+        """Clauses and where they would start, by each indexed word of the text."""
+        places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(sorted(postings)), F.struct(w.alias("word"), i.alias("i")))), lambda p: p.isNotNull())
+        return F.array_sort(F.flatten(F.transform(places, lambda p: F.transform(
+            F.element_at(index, p.word), lambda q: F.struct(q.clause.alias("clause"), (p.i - q["at"]).alias("start"))))))
+
+    def verified(words: Column, agreed: Column) -> Column:
+        """The clauses whose key phrase stands in the text, with their share of it."""
+        laid = F.transform(agreed, lambda s: F.struct(s.start.alias("start"), F.get(F.array(*clauses), s.clause).alias("clause")))
+        laid = F.filter(laid, lambda s: F.forall(s.clause.words, lambda w: ~w.key | stands(words, s.start, w)))
+        return F.transform(laid, lambda s: F.struct(
+            s.clause.label.alias("label"), s.clause.base.alias("base"), s.start.cast("long").alias("start"),
+            F.aggregate(s.clause.words, F.lit(0.0), lambda a, w: a + F.when(stands(words, s.start, w), w.weight).otherwise(0.0)).alias("share")))
 
     def digest(words: Column) -> Column:
-        places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(anchors), i)), lambda i: i.isNotNull())
-        return F.struct(F.size(words).cast("long").alias("n_words"), F.flatten(F.transform(places, lambda p: matches(words, p))).alias("found"))
+        twice = let(starts(words), lambda found: F.filter(found, lambda s, i: F.get(found, i - 1) == s))
+        return F.struct(F.size(words).cast("long").alias("n_words"), verified(words, twice).alias("found"))
 
     found = docs.select("doc_id", let(words_of(F.col("text")), digest).alias("d")).select("doc_id", "d.n_words", "d.found")
     base = F.filter("found", lambda m: m.base)

@@ -59,6 +59,42 @@ def test_license_phrases(spark):
     assert license_scan.find_licenses(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_reworded_notices(spark):
+    grant = "Permission is hereby granted, free of charge, to every person who gets a copy of this software"
+    texts = [grant, grant.replace("free of charge", "at no cost"), "x " * 50_000 + grant, "reserved rights all. charge of free", f"{grant}. {grant}. Licensed under CC-BY-SA 4.0",
+             "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"]
+    rows = [*enumerate(texts), (6, texts[0]), (6, texts[0]), (None, None)]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id is not null").orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mit-grant", "", "mit-grant", "", "cc-by,cc-by-sa,mit-grant", "gpl,gpl-3.0", "mit-grant", "mit-grant"]
+    assert 0 < got[0].score < 1 and got[0].score == got[2].score
+
+
+def test_notices_against_every_place(spark):
+    """Every clause laid over every place of the text, without an index."""
+    pick = random.Random(4)
+    clauses = license_scan.templates()
+    texts = [None, ""]
+    for _ in range(80):
+        parts = []
+        for _ in range(pick.randint(1, 5)):
+            words = list(pick.choice(clauses)[1])
+            for _ in range(pick.randint(0, 2)):
+                words[pick.randrange(len(words))] = pick.choice(["the", "license", "other"])
+            parts += words[pick.choice((0, 0, 1)):] + ["and"] * pick.randint(0, 2)
+        texts.append(" ".join(parts))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    idf = license_scan.rarity(docs)
+    for text, row in zip(texts, license_scan.find_licenses(docs, idf).orderBy("doc_id").collect()):
+        have, found = (text or "").split(), {}
+        for label, words, key, n in clauses:
+            for start in range(-len(words), len(have)):
+                same = [0 <= start + k < len(have) and have[start + k] == w for k, w in enumerate(words)]
+                if all(same[key:key + n]):
+                    share = sum(idf[w] for w, s in zip(words, same) if s) / sum(idf[w] for w in words)
+                    found[label] = max(found.get(label, 0), share)
+        assert row.labels == ",".join(sorted(found)) and abs(row.score - max(found.values(), default=0)) < 1e-8
+
+
 def test_menus_shouting_and_phrases(spark):
     prose = "The river rose after the storm, and people " * 8
     texts = ["Home\nAbout us\n\nContact\nA plain sentence stands here.", "BUY THIS GREAT THING TODAY\nIt is calm.", prose + "could log in and read more about it.", "Click here to read more", "A title\nIt is followed by a sentence."]
