@@ -45,6 +45,35 @@ def test_guess_costs():
     assert cost("a" * 5000) < 9 < cost("kq9Zx2vtR7")
 
 
+def cheapest(value: str, ranks: dict[str, int]) -> float:
+    """Cost of the cheapest segmentation, by trying all of them."""
+    def whole(start: int) -> float:
+        if start == len(value):
+            return 0.0
+        return min(cost + whole(end) for end, cost in secret_scan.spans_from(value, value.lower(), start, ranks))
+    return whole(0)
+
+
+def test_guess_costs_against_all_segmentations():
+    pick = random.Random(6)
+    ranks = {w: k + 1 for k, w in enumerate("river stone iver one ston cab bac".split())}
+    for _ in range(300):  # neighbouring parts differ, so nothing repeats
+        parts = [pick.choice(["river", "Stone", "cab", "1987", "qwer", "x", "7", "#"]) for _ in range(4)]
+        value = "".join(p for p, before in zip(parts, [""] + parts) if p != before)
+        if not re.search(r"(.{1,8})\1", value.lower()):
+            assert abs(secret_scan.guesses_log10(value, ranks) - cheapest(value, ranks)) < 1e-9
+
+
+def test_words_of_the_corpus_are_no_secrets(spark):
+    # Made-up credentials for the test.
+    known = ["the perspicacious reader of zebrafinches", "perspicacious zebrafinches", "größenordnung"]
+    asked = ["The password is perspicacious", "password is zqxjkvbwpmrt", "Authorization: Bearer qhzkvwpjxw", "password is Größenordnung.", "password is zqxjkvbwpmrt"]
+    rows = [(k, t, "x") for k, t in enumerate([*asked, "a word " * 200_000 + "password is tkwqzvxjplmr", *known])] + [(None, None, "x")]
+    got = secret_scan.find_secrets(spark.createDataFrame(rows, DOCS)).where("doc_id is not null").orderBy("doc_id").collect()
+    assert [r.n_guess for r in got] == [0, 1, 1, 0, 1, 1, 0, 0, 0]
+    assert secret_scan.find_secrets(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_toxic_clauses():
     events = lambda t: {k: n for k, n in zip(toxicity_grammar.EVENTS, toxicity_grammar.grammar()(t)) if n}
     assert events("You are an idiot. Fine day.") == {"aimed insult": 1}
