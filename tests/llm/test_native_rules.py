@@ -43,6 +43,12 @@ def test_bad_lines_go_and_bad_documents_too(spark):
     assert line_quality.clean_documents(docs.limit(0)).count() == 0
 
 
+def test_bad_line_at_the_end_of_a_very_long_text(spark):
+    text = " ".join(f"word{k}" for k in range(150_000)) + "."
+    got = line_quality.clean_documents(spark.createDataFrame([(1, f"{text}\nClick here")], "doc_id long, text string")).collect()
+    assert [r.text for r in got] == [text]
+
+
 def test_license_phrases(spark):
     rows = texts(["cc", "by", "BY", "-", " ", " ", "general", "Public", "license", "LICENSE", "all", "rights", "reserved", ", ", "é", "public"], 2)
     rows += ["CC-BY " * 3, "x all rights reserved", "General public: license version 3", "Licensed under the Apache License, Version 2.0.", "li\u212Aense general public li\u212Aense"]

@@ -152,6 +152,42 @@ def test_overlaps_with_many_replaced_words():
     assert missed <= 6
 
 
+def longest_overlap(text: list[str], item: list[str]) -> int:
+    """Words of the longest stretch, on any diagonal, with four of five equal."""
+    most = 0
+    for shift in range(-len(item), len(text)):
+        same = [0 <= k + shift < len(text) and text[k + shift] == w for k, w in enumerate(item)]
+        inside = [k for k in range(len(item)) if 0 <= k + shift < len(text)]
+        for a in inside:
+            for b in range(a + most + 1, inside[-1] + 2):
+                if 5 * sum(same[a:b]) >= 4 * (b - a):
+                    most = b - a
+    return most
+
+
+def test_overlaps_against_every_stretch():
+    pick = random.Random(12)
+    hasher = decontaminate.WordHasher()
+    missed = overlapping = 0
+    for _ in range(400):
+        item = [f"w{pick.randint(0, 400)}" for _ in range(pick.randint(14, 30))]
+        a = pick.randint(0, 8)
+        part = [w if pick.random() > 0.12 else "new" for w in item[a:a + pick.randint(8, 30)]]
+        text = [f"x{k}" for k in range(pick.randint(0, 5))] + part + ["end"] * 3
+        found = decontaminate.SeedIndex([(1, " ".join(item))], 13).overlaps(hasher(" ".join(text)))
+        wanted = longest_overlap(text, item)
+        assert not found or found[0][3] == wanted >= 13
+        overlapping += wanted >= 13
+        missed += wanted >= 13 and not found
+    assert overlapping > 150 and missed <= 0.02 * overlapping
+
+
+def test_overlap_at_the_end_of_a_very_long_text():
+    item = " ".join(f"w{k}" for k in range(20))
+    found = decontaminate.SeedIndex([(1, item)], 13).overlaps(decontaminate.WordHasher()("other words " * 200_000 + item))
+    assert found == [(0, 400_000, 0, 20, 20)]
+
+
 def test_slurs_learned_in_another_language(spark):
     # Made-up words: no list knows them, and their endings differ from text to text.
     pick = random.Random(8)
