@@ -29,3 +29,11 @@ def test_stages_take_effect(spark, tmp_path):
     out = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in out} <= {*range(150), 300, None} and len(out) > 100
     assert max(r.start + r.n_tokens for r in out) == sum(r.n_tokens for r in out)
+
+
+def test_empty_tables_give_an_empty_store(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
