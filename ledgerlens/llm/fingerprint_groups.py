@@ -10,8 +10,10 @@ The top of each tree, built from a sample, deals the fingerprints to shards,
 with those near a border sent as guests to the shards they overlap. Each shard
 is then searched by a task of its own, with the same kind of tree, down to
 small leaves whose fingerprints are compared one by one. There is one tree for
-each half of the bits: two fingerprints with up to 3 different bits differ in
-at most one bit of one half, and a border one bit wide has few guests.
+each quarter of the bits: two fingerprints with up to 3 different bits are equal
+in one quarter, so a border drawn by the distance in that quarter never comes
+between them and has no guests. Only crowds that are equal in a whole quarter
+are divided by the distance in all bits.
 
 At most 43,745 fingerprints lie within 3 bits of any one, so no crowd of texts,
 however alike, makes a leaf that can't be divided further.
@@ -32,7 +34,6 @@ from ledgerlens.llm.common import documents, written
 from ledgerlens.llm.near_dedup import components
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
-HALVES = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000)
 BITS_OF = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1, bitorder="little").astype("i8")
 PLACES = np.arange(0, 2048, 256)
 #: Fingerprints read to build the tops of the trees, and in a shard if possible.
@@ -72,6 +73,13 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(rows, "doc_id long, fingerprint long")
 
 
+def blocks(radius: int) -> list[np.uint64]:
+    """Masks that part the 64 bits so that fingerprints with up to ``radius``
+    different bits are equal in one of them."""
+    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
+    return [np.uint64((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+
+
 def distances(points: np.ndarray, vantage: np.uint64, mask: np.uint64) -> np.ndarray:
     return np.bitwise_count((points ^ vantage) & mask).astype("i8")
 
@@ -94,31 +102,38 @@ class Border:
         yield points[outer], guest[outer] | (d[outer] <= self.cut)
 
 
-def best_border(points: np.ndarray, half: np.uint64, radius: int) -> Border | None:
+def best_border(points: np.ndarray, guest: np.ndarray, block: np.uint64, radius: int) -> Border | None:
     """The border, of those around a few of ``points``, that leaves the fewest
-    pairs to compare; None if none saves a fifth of them."""
-    best, least = None, 0.8 * len(points) ** 2
-    for vantage in points[np.linspace(0, len(points) - 1, 5).astype(int)]:
-        for mask, reach in ((half, radius // len(HALVES)), (ALL, radius)):
-            within = np.cumsum(np.bincount(distances(points, vantage, mask), minlength=65))
-            near = within - np.concatenate([np.zeros(reach, "i8"), within[:65 - reach]])
-            cost = within.astype(float) ** 2 + (len(points) - within + near).astype(float) ** 2
+    pairs to compare; None if none saves a fifth of them. Each resident is
+    compared with all members, so guests count on every side they visit.
+    Distances in all bits are tried only where those in ``block`` don't help."""
+    vantages = points[np.linspace(0, len(points) - 1, 5).astype(int)]
+    for mask, reach in ((block, 0), (ALL, radius)):
+        best, least = None, 0.8 * len(points) * np.count_nonzero(~guest)
+        for vantage in vantages:
+            d = distances(points, vantage, mask)
+            everyone, residents = (np.cumsum(np.bincount(x, minlength=65)) for x in (d, d[~guest]))
+            guests = np.concatenate([(everyone - residents)[reach:], np.full(reach, np.count_nonzero(guest))])
+            nearer = np.concatenate([np.zeros(reach, "i8"), everyone[:65 - reach]])
+            cost = residents * (residents + guests).astype(float) + (residents[-1] - residents) * (len(points) - nearer).astype(float)
             cut = int(cost.argmin())
             if cost[cut] < least:
                 best, least = Border(vantage, mask, reach, cut), cost[cut]
-    return best
+        if best:
+            return best
+    return None
 
 
-def dealer(sample: np.ndarray, half: np.uint64, radius: int, most: float) -> Callable:
+def dealer(sample: np.ndarray, guest: np.ndarray, block: np.uint64, radius: int, most: float) -> Callable:
     """A function that deals (points, guest) to numbered shards, each with at
     most about ``most`` of the sample."""
-    border = best_border(sample, half, radius) if len(sample) > most else None
+    border = best_border(sample, guest, block, radius) if len(sample) > most else None
     if border is None:
         return lambda points, guest, number=1: [(number, points, guest)]
-    deeper = [dealer(s, half, radius, most) for s, _ in border.sides(sample, np.zeros(len(sample), bool))]
+    deeper = [dealer(*side, block, radius, most) for side in border.sides(sample, guest)]
 
     def deal(points: np.ndarray, guest: np.ndarray, number: int = 1) -> list:
-        return [x for k, (side, (p, g)) in enumerate(zip(deeper, border.sides(points, guest))) for x in side(p, g, 2 * number + k)]
+        return [x for k, (side, (p, g)) in enumerate(zip(deeper, border.sides(points, guest))) if len(p) for x in side(p, g, 2 * number + k)]
 
     return deal
 
@@ -148,14 +163,14 @@ def leaf_links(points: np.ndarray, guest: np.ndarray, radius: int) -> np.ndarray
     return np.stack([points[linked], points[root[linked]]])
 
 
-def tree_links(points: np.ndarray, guest: np.ndarray, half: np.uint64, radius: int) -> Iterator[np.ndarray]:
+def tree_links(points: np.ndarray, guest: np.ndarray, block: np.uint64, radius: int) -> Iterator[np.ndarray]:
     """Links among ``points``, found by dividing them until leaves are small."""
     todo = [(points, guest)]
     while todo:
         points, guest = todo.pop()
         if guest.all():
             continue
-        border = best_border(points, half, radius) if len(points) > LEAF else None
+        border = best_border(points, guest, block, radius) if len(points) > LEAF else None
         if border is None:
             yield leaf_links(points, guest, radius)
         else:
@@ -170,24 +185,26 @@ def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(share * (1 << 20))).toPandas()
     sample = np.sort(sample["fingerprint"].to_numpy("i8")).view("u8")
     most = share * max(SHARD, total / SHARDS)
-    deals = [dealer(sample, half, radius, most) for half in HALVES]
+    masks = blocks(radius)
+    deals = [dealer(sample, np.zeros(len(sample), bool), block, radius, most) for block in masks]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy().view("u8")
-            for half, deal in enumerate(deals):
-                for number, members, guest in deal(points, np.zeros(len(points), bool)):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), half)), pa.array(np.full(len(members), number)), pa.array(members.view("i8")), pa.array(guest)],
-                                                     ["half", "shard", "fingerprint", "guest"])
+            for block, deal in enumerate(deals if len(points) else []):
+                numbers, members, guest = zip(*deal(points, np.zeros(len(points), bool)))
+                shard, members = np.repeat(numbers, [len(m) for m in members]), np.concatenate(members)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), block)), pa.array(shard), pa.array(members.view("i8")), pa.array(np.concatenate(guest))],
+                                                 ["block", "shard", "fingerprint", "guest"])
 
     def search(rows: pa.Table) -> pa.Table:
         points, order = np.unique(rows["fingerprint"].to_numpy().view("u8"), return_index=True)
-        found = tree_links(points, rows["guest"].to_numpy()[order], HALVES[rows["half"][0].as_py()], radius)
+        found = tree_links(points, rows["guest"].to_numpy()[order], masks[rows["block"][0].as_py()], radius)
         a, b = np.concatenate([np.zeros((2, 0), "u8"), *found], axis=1).view("i8")
         return pa.table({"a": a, "b": b})
 
-    dealt = prints.select("fingerprint").mapInArrow(send, "half long, shard long, fingerprint long, guest boolean")
-    return dealt.groupBy("half", "shard").applyInArrow(search, "a long, b long")
+    dealt = prints.select("fingerprint").mapInArrow(send, "block long, shard long, fingerprint long, guest boolean")
+    return dealt.groupBy("block", "shard").applyInArrow(search, "a long, b long")
 
 
 def group_documents(docs: DataFrame, shingle_words: int = 5, radius: int = 3) -> DataFrame:

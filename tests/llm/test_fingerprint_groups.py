@@ -81,6 +81,16 @@ def test_links_of_fingerprints(spark, monkeypatch, shard):
     assert len(links) < 30 * len(prints)
 
 
+def test_trees_hold_each_fingerprint_once(monkeypatch):
+    """The work grows with the fingerprints: deep trees make no extra copies."""
+    prints, leaves = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 60_000, "u8")), []
+    monkeypatch.setattr(groups, "LEAF", 64)
+    monkeypatch.setattr(groups, "leaf_links", lambda points, guest, radius: leaves.append(len(points)))
+    for block in groups.blocks(3):
+        list(groups.tree_links(prints, np.zeros(len(prints), bool), block, 3))
+    assert sum(leaves) == 4 * len(prints) and max(leaves) < 200
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(3, "a b", "x", "y"), (3, "a b", "x", "y"), (None, "A b", "x", "y"), (None, None, "x", "y"), (None, "lone text here", "x", "y"), (5, "", "x", "y")], DOCS)
     got = sorted((str(r.doc_id), str(r.component_id)) for r in groups.group_documents(docs).collect())
