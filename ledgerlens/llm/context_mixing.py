@@ -1,34 +1,38 @@
 """Log probability of documents under a language model learned from others.
 
-How a word is spelled is predicted bit by bit. Several predictors count the
-bits that followed hashed contexts (the last one, two, three ... letters of the
-word); logistic mixing adds them up with weights chosen by a gate, and each
-mistake moves the weights a little. Every distinct word is scored once.
-
-Words seen in training are known by their counts as well: among texts with the
-same kind of letters first, then overall, and what these leave goes to the
-spelling. While a document is read, its own words become likelier; how fast is
-itself mixed from several rates. That part depends only on how often each word
-occurs, so it is computed from counts.
+Texts are read in order. Each word has a binary code, and every bit is predicted
+from contexts that include the word before; logistic mixing adds the predictions
+up (see ``word_contexts``). While a document is read, its own words become
+likelier; how fast is itself mixed from several rates.
+
+All but the frequent words share one code. Which of them it is follows from their
+counts, among texts with the same kind of letters first, then overall, and what
+these leave goes to the spelling, which is mixed bit by bit as well: several
+predictors count the bits that followed the last one, two, three ... letters.
+Those contexts end where the word starts, so each word is spelled once for all
+the places where it stands.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import word_contexts
 from ledgerlens.llm.common import documents, written
 
 ORDERS, BITS, RATE = 5, 19, 0.002
 SLICE = 1 << 14
-HEAD = 200_000
+#: Most words with codes of their own; and the levels of words known once and twice.
+HEAD, ONCE, TWICE = 200_000, 8, 12
 #: Words of its own that a document must show before they outweigh the model.
 STRENGTHS = np.array([30.0, 300.0, 3000.0, 1e7])
 #: Letters that tell kinds of text apart; texts with none of them are kind 0.
@@ -43,11 +47,32 @@ def kind_of(text: str) -> int:
     return 1 + counts.index(max(counts)) if any(counts) else 0
 
 
-def tokens_of(text: str | None) -> Counter:
-    """Counts of a text's words, A-Z in lower case, and of its end (an empty word)."""
-    words = Counter((text or "").encode().lower().split())
-    words[b""] = 1
-    return words
+def tokens_of(text: str | None) -> list[bytes]:
+    """A text's words, A-Z in lower case, and its end (an empty word)."""
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def summed(rows: DataFrame, fill: Callable[[Iterator[pa.RecordBatch], np.ndarray], None], size: int, pack: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the tables of ``size`` counts that ``fill`` makes of the rows of
+    each task. They are added up slice by slice; ``pack`` makes the totals small."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size, "i4")
+        fill(batches, table)
+        pieces = [(k, p.astype(np.min_scalar_type(p.max())).tobytes()) for k, p in enumerate(table.reshape(-1, SLICE)) if p.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in pieces], pa.int32()), pa.array([p for _, p in pieces], pa.binary())], ["slice", "counts"])
+
+    def add(pieces: pa.Table) -> pa.Table:
+        total = np.zeros(SLICE, "i8")
+        for p in pieces["counts"]:
+            total += np.frombuffer(p.as_py(), f"u{len(p.as_py()) // SLICE}")
+        return pa.table({"slice": pieces["slice"][:1], "counts": pa.array([pack(total).tobytes()], pa.binary())})
+
+    kind = "slice int, counts binary"
+    table = pack(np.zeros(size, "i8")).reshape(-1, SLICE)
+    for k, piece in rows.mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect():
+        table[k] = np.frombuffer(piece, table.dtype)
+    return table.reshape(-1)
 
 
 # Spelling
@@ -101,13 +126,13 @@ def mixed(words: list[bytes], table: np.ndarray, weights: np.ndarray, learn: boo
     cost = np.zeros(len(data), "f4")
     for k, bit, slots in bits_of(data, contexts):
         if learn:
-            counts = [table[o].reshape(-1).take([slots[o] * 2, slots[o] * 2 + 1]) for o in range(ORDERS)]
-            known = opinions(np.stack([np.stack([zeros - (1 - bit), ones - bit], 1) for zeros, ones in counts]))
+            own = np.stack([1 - bit, bit], 1).astype("i4")
+            known = np.stack([opinions(table[o].view("i8").reshape(-1).take(slots[o]).view("i4").reshape(-1, 2) - own) for o in range(ORDERS)])
         else:
             known = np.stack([table[o].take(slots[o]) for o in range(ORDERS)])
-        gate = k * (ORDERS + 1) + np.count_nonzero(known, axis=0)
-        odds = np.clip(np.einsum("no,on->n", weights.astype("f4").take(gate, axis=0), known), -16, 16)
-        cost -= np.log1p(np.exp(np.where(bit == 1, -odds, odds)))
+        gate = k * (ORDERS + 1) + sum((o != 0).view("u1") for o in known).astype("i8")
+        odds = np.clip(sum(w.take(gate) * k for w, k in zip(weights.T.astype("f4"), known)), -16, 16)
+        cost -= np.log(1 + np.exp(np.where(bit == 1, -odds, odds)))
         if learn:
             error, n = (bit - 1 / (1 + np.exp(-odds))) * known, np.bincount(gate, minlength=len(weights))
             step = np.stack([np.bincount(gate, error[o], len(weights)) for o in range(ORDERS)], 1)
@@ -129,23 +154,11 @@ def learn_spelling(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     of the tasks' weights is taken."""
     words = vocabulary.where("known > 0").select("word")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((ORDERS, 1 << BITS, 2), "i4")
+    def fill(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> None:
         for part in batches_of(batches, 50_000):
-            count_bits(part, table)
-        pieces = table.reshape(-1, SLICE)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["slice", "counts"])
-
-    def add(pieces: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(p.as_py(), "i4").astype("i8") for p in pieces["counts"])
-        return pa.table({"slice": pieces["slice"][:1], "counts": pa.array([np.minimum(total, 2**31 - 1).astype("i4").tobytes()], pa.binary())})
+            count_bits(part, table.reshape(ORDERS, 1 << BITS, 2))
 
-    kind = "slice int, counts binary"
-    slices = dict(words.mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect())
-    table = np.zeros((ORDERS << BITS) * 2, "i4").reshape(-1, SLICE)
-    for k, piece in slices.items():
-        table[k] = np.frombuffer(piece, "i4")
-    table = table.reshape(ORDERS, 1 << BITS, 2)
+    table = summed(words, fill, ORDERS * 2 << BITS, lambda total: np.minimum(total, 2**31 - 1).astype("i4")).reshape(ORDERS, 1 << BITS, 2)
     shared = vocabulary.sparkSession.sparkContext.broadcast(table)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +173,55 @@ def learn_spelling(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table, sum(w * n for n, w in found) / total if total else np.full((8 * (ORDERS + 1), ORDERS), 1.5 / ORDERS)
 
 
+# Words in their places
+
+
+class Reader(NamedTuple):
+    """The frequent words in order, their codes, and what each adds to the base score."""
+
+    words: list[bytes]
+    codes: word_contexts.Codes
+    base: np.ndarray
+
+    def numbered(self, batches: Iterator[pa.RecordBatch], column: int = 0, size: int = 256) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[Counter]]]:
+        """Rows with the numbers of their words, the row of each word, and the
+        words of each row that are not frequent."""
+        number, other = {w: k for k, w in enumerate(self.words)}, len(self.words)
+        for batch in (b.slice(at, size) for b in batches for at in range(0, b.num_rows, size)):
+            ids, rare = [], []
+            for text in batch.column(column):
+                words = tokens_of(text.as_py())
+                ids.append(np.fromiter(map(number.get, words, itertools.repeat(other)), "i8", len(words)))
+                rare.append(Counter(itertools.compress(words, ids[-1] == other)))
+            yield batch, np.concatenate(ids), np.repeat(np.arange(len(ids)), [len(i) for i in ids]), rare
+
+
+def learn_contexts(texts: DataFrame, reader: Broadcast, tokens: float) -> tuple[np.ndarray, np.ndarray]:
+    """Packed counts of what follows each word, and the mixing weights. Both are
+    learned from every place in the training texts: tasks count their texts, then
+    let the weights follow them, and are heard by how much evidence they saw."""
+    size = word_contexts.table_size(tokens)
+
+    def fill(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> None:
+        for _, ids, doc, _ in reader.value.numbered(batches):
+            word_contexts.count(reader.value.codes, ids, doc, table.reshape(-1, 2))
+
+    table = summed(texts, fill, size * 2, word_contexts.packed).view("u2")
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, evidence = word_contexts.START.copy(), word_contexts.no_evidence()
+        for _, ids, doc, _ in reader.value.numbered(batches):
+            word_contexts.likelihoods(reader.value.codes, ids, doc, shared.value, weights, evidence)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (evidence, evidence @ weights.T[..., None])], ["evidence", "weighted"])
+
+    evidence, weighted = word_contexts.no_evidence(), word_contexts.no_evidence() @ word_contexts.START.T[..., None]
+    for e, w in texts.mapInArrow(follow, "evidence binary, weighted binary").collect():
+        evidence += np.frombuffer(e).reshape(evidence.shape)
+        weighted += np.frombuffer(w).reshape(weighted.shape)
+    return table, np.linalg.solve(evidence, weighted)[..., 0].T
+
+
 # Words and documents
 
 
@@ -176,17 +238,19 @@ def log_rising(x: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 class Sums:
-    """What the words of a document add to its results: base score, known
-    tokens, and for each strength the log of its words' probabilities."""
+    """What the words of a document that are not frequent add to its results:
+    base score, known tokens, and for each strength the log of their
+    probabilities among such words."""
 
-    def __init__(self, totals: np.ndarray, discount: float):
-        self.tokens, self.types = totals  # by kind, all together last
+    def __init__(self, totals: np.ndarray, rare: np.ndarray, discount: float):
+        self.all_tokens, self.all_types = totals[:, -1]
+        self.tokens, self.types = rare  # by kind, all together last
         self.discount = discount  # taken off every count and left to the spelling
 
     def rows(self, counts: np.ndarray, spelling: np.ndarray, kind: np.ndarray, n: np.ndarray) -> np.ndarray:
         """``counts``: of each word by kind; ``n``: its occurrences in a document of ``kind``."""
         all_tokens, all_types, c = self.tokens[-1], self.types[-1], counts.sum(1)
-        base = n * np.log10((c + 0.5) / (all_tokens + 0.5 * (all_types + 1)))
+        base = n * np.log10((c + 0.5) / (self.all_tokens + 0.5 * (self.all_types + 1)))
         p = 10.0 ** np.maximum(spelling, -280)
         if all_tokens:
             p = (np.maximum(c - self.discount, 0) + self.discount * all_types * p) / all_tokens
@@ -221,7 +285,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text, out in zip(batch.column(0), batch.column(1).to_pylist()):
                 text = text.as_py() or ""
-                words = [*text.encode().lower().split(), b""]
+                words = tokens_of(text)
                 if out:
                     found.setdefault(-1, {}).update(dict.fromkeys(words, 0))
                 else:
@@ -247,10 +311,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     spark, columns = docs.sparkSession, [f"k{k}" for k in range(KINDS)]
     vocabulary = written(count_words(docs), "vocabulary")
-    sums = vocabulary.agg(*(F.sum(c) for c in [*columns, "known"]), *(F.sum((F.col(c) > 0).cast("long")) for c in [*columns, "known"]),
-                          F.count_if(F.col("known") == 1), F.count_if(F.col("known") == 2)).first()
-    totals = np.array([x or 0 for x in sums[:-2]], "f8").reshape(2, KINDS + 1)
-    discount = (sums[-2] + 0.5) / (sums[-2] + 2 * sums[-1] + 1)  # what words seen once are worth, by how many were seen twice
+    # Words by how often they are known. The highest levels that HEAD words reach are the frequent ones; a word seen once is never one.
+    level, seen = F.floor(F.log2(F.col("known") + 1) * 8), [*columns, "known"]
+    levels = vocabulary.groupBy(level.alias("level")).agg(F.count(F.lit(1)), *(F.sum(c) for c in seen), *(F.sum((F.col(c) > 0).cast("long")) for c in seen)).orderBy(F.desc("level")).collect()
+    reach = itertools.accumulate(r[1] for r in levels)
+    least = min((r[0] for r, n in zip(levels, reach) if n <= HEAD and r[0] > ONCE), default=1 << 30)
+    totals, rare_totals = (np.array([r[2:] for r in levels if r[0] < below], "f8").reshape(-1, 2, KINDS + 1).sum(0) for below in (1 << 31, least))
+    once, twice = (sum(r[1] for r in levels if r[0] == at) for at in (ONCE, TWICE))
+    discount = (once + 0.5) / (once + 2 * twice + 1)  # what words seen once are worth, by how many were seen twice
+
+    head = vocabulary.where(level >= least).select("word", "known").toArrow().sort_by("word")
+    known = head["known"].to_numpy()
+    base = np.log10((known + 0.5) / (totals[0, -1] + 0.5 * (totals[1, -1] + 1)))
+    reader = spark.sparkContext.broadcast(Reader(head["word"].to_pylist(), word_contexts.Codes.of(np.append(known, rare_totals[0, -1] + 1)), np.append(base, 0)))
+    shared = spark.sparkContext.broadcast(learn_contexts(docs.where(~held_out()).select("text"), reader, totals[0, -1]))
     counts, weights = learn_spelling(vocabulary)
     model = spark.sparkContext.broadcast((opinions(counts), weights))
 
@@ -262,51 +336,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(mixed(part.column(0).to_pylist(), table, weights, learn=False))], [*part.schema.names, "spelling"])
 
     schema = f"word binary, {', '.join(f'{c} long' for c in columns)}, known long, spelling double"
-    vocabulary = written(vocabulary.mapInArrow(spell, schema), "spelled_words")
-
-    # The most frequent words go to every task: as many as have a count that at most HEAD words reach.
-    levels = vocabulary.groupBy(F.floor(F.log2(F.col("known") + 1) * 8).alias("level")).count().orderBy(F.desc("level")).collect()
-    reach = list(itertools.accumulate(r["count"] for r in levels))
-    least = min((r["level"] for r, n in zip(levels, reach) if n <= HEAD), default=1 << 30)
-    frequent = F.floor(F.log2(F.col("known") + 1) * 8) >= least
-    head = vocabulary.where(frequent).select("word", *columns, "spelling").toArrow()
-    shared = spark.sparkContext.broadcast((head["word"].to_pylist(), np.stack([head[c].to_numpy() for c in columns], 1), head["spelling"].to_numpy()))
+    spelled = written(vocabulary.where(level < least).mapInArrow(spell, schema), "spelled_words")
+
     width = 2 + len(STRENGTHS)
     parts = [f"s{k}" for k in range(width)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, spelling = shared.value
-        number, adder = {w: k for k, w in enumerate(words)}, Sums(totals, discount)
+        words, codes, base = reader.value
         row = TaskContext.get().partitionId() << 33
-        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
-            kinds, tokens, size, doc, place, n, rare, rare_n = [], [], [], [], [], [], [], []
-            for k, text in enumerate(batch.column(2)):
-                text = text.as_py() or ""
-                found = tokens_of(text)
-                at = np.fromiter(map(number.get, found, itertools.repeat(-1)), "i8", len(found))
-                times = np.fromiter(found.values(), "i8", len(found))
-                new = at < 0
-                rare.append(list(itertools.compress(found, new)))
-                rare_n.append(times[new])
-                place.append(at[~new])
-                n.append(times[~new])
-                doc.append(np.full(len(place[-1]), k))
-                kinds.append(kind_of(text))
-                tokens.append(int(times.sum()))
-                size.append(len(text.encode()))
-            doc, place, n, kinds = np.concatenate(doc), np.concatenate(place), np.concatenate(n), np.array(kinds)
-            each = adder.rows(counts[place], spelling[place], kinds[doc], n)
+        for batch, ids, doc, rare in reader.value.numbered(batches, 2):
+            n, texts = len(rare), batch.column(2).to_pylist()
+            p, before = np.exp(word_contexts.likelihoods(codes, ids, doc, *shared.value)), word_contexts.earlier(ids, doc)
+            each = [base.take(ids), ids < len(words), *(np.log(s * p + before) for s in STRENGTHS)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(kinds)), pa.int64()), batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(size, pa.int64()), pa.array(kinds, pa.int32()),
-                 pa.array(rare, pa.list_(pa.binary())), pa.array(rare_n, pa.list_(pa.int64())), *(pa.array(np.bincount(doc, each[:, k], len(kinds))) for k in range(width))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "kind", "rare", "rare_n", *parts])
-            row += len(kinds)
+                [pa.array(range(row, row + n), pa.int64()), batch.column(0), batch.column(1), pa.array(np.bincount(doc, minlength=n)), pa.array([len((t or "").encode()) for t in texts], pa.int64()),
+                 pa.array([kind_of(t or "") for t in texts], pa.int32()), pa.array([r.total() for r in rare], pa.int64()), pa.array([list(r) for r in rare], pa.list_(pa.binary())),
+                 pa.array([list(r.values()) for r in rare], pa.list_(pa.int64())), *(pa.array(np.bincount(doc, x, n)) for x in each)],
+                ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "kind", "n_rare", "rare", "rare_n", *parts])
+            row += n
 
-    schema = f"row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, kind int, rare array<binary>, rare_n array<long>, {', '.join(f'{p} double' for p in parts)}"
+    schema = f"row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, kind int, n_rare long, rare array<binary>, rare_n array<long>, {', '.join(f'{p} double' for p in parts)}"
     scored = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "text").mapInArrow(read, schema), "scored_documents")
 
     def add_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adder = Sums(totals, discount)
+        adder = Sums(totals, rare_totals, discount)
         for batch in batches:
             c = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
             each = adder.rows(np.stack([c[k] for k in columns], 1), c["spelling"], c["kind"], c["n"])
@@ -314,17 +367,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.bincount(inverse, each[:, k], len(rows))) for k in range(width))], ["row", *parts])
 
     rare = scored.select("row", "kind", F.explode(F.arrays_zip("rare", "rare_n")).alias("w")).select("row", "kind", F.col("w.rare").alias("word"), F.col("w.rare_n").alias("n"))
-    rare = (rare.join(vocabulary.where(~frequent), "word").select("row", "kind", "n", *columns, "spelling")
+    rare = (rare.join(spelled, "word").select("row", "kind", "n", *columns, "spelling")
             .mapInArrow(add_rare, f"row long, {', '.join(f'{p} double' for p in parts)}").groupBy("row").agg(*(F.sum(p).alias(f"r{p}") for p in parts)))
-    whole = scored.drop("rare", "rare_n").join(rare, "row", "left").select("*", *(F.expr(f"{p} + coalesce(r{p}, 0)").alias(f"t{p}") for p in parts))
-    # ln of the product over a document of 1 / (strength + tokens so far), for each strength; the strengths count equally.
+    whole = scored.drop("rare", "rare_n").join(rare, "row", "left").fillna(0.0, [f"r{p}" for p in parts])
     gamma = lambda z: (z - 0.5) * F.log(z) - z + 1 / (12 * z)
-    logs = F.array(*(F.col(f"ts{k + 2}") - (gamma(F.col("n_tokens") + F.lit(float(s))) - gamma(F.lit(float(s)))) for k, s in enumerate(STRENGTHS)))
-    best = F.array_max("logs")
-    likely = best + F.log(F.aggregate(F.transform("logs", lambda x: F.exp(x - best)), F.lit(0.0), lambda a, x: a + x)) - float(np.log(len(STRENGTHS) * KINDS))
-    return (whole.withColumn("logs", logs).withColumn("score", likely / float(np.log(10)))
-            .select("doc_id", "held_out", "n_tokens", F.round("ts1").cast("long").alias("n_known"), F.lit(int(totals[0, -1])).cast("long").alias("train_tokens"),
-                    F.col("ts0").alias("base_score"), "score", (-F.col("score") * float(np.log2(10)) / F.greatest(F.col("n_bytes"), F.lit(1))).alias("bits_per_byte")))
+
+    def mixture(prefix: str, n: Column) -> Column:
+        """Log of the mean over the strengths, which count equally, of the product
+        over ``n`` words of their parts / (strength + words so far)."""
+        logs = [F.col(f"{prefix}{k + 2}") - (gamma(n + F.lit(float(s))) - gamma(F.lit(float(s)))) for k, s in enumerate(STRENGTHS)]
+        best = F.greatest(*logs)
+        return best + F.log(sum((F.exp(x - best) for x in logs), F.lit(0.0)) / len(STRENGTHS))
+
+    score = (mixture("s", F.col("n_tokens")) + mixture("rs", F.col("n_rare")) - float(np.log(KINDS))) / float(np.log(10))
+    return (whole.withColumn("score", score)
+            .select("doc_id", "held_out", "n_tokens", F.round(F.col("s1") + F.col("rs1")).cast("long").alias("n_known"), F.lit(int(totals[0, -1])).cast("long").alias("train_tokens"),
+                    (F.col("s0") + F.col("rs0")).alias("base_score"), "score", (-F.col("score") * float(np.log2(10)) / F.greatest(F.col("n_bytes"), F.lit(1))).alias("bits_per_byte")))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

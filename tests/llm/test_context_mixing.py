@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import context_mixing as cm
+from ledgerlens.llm import word_contexts as wc
 
 DOCS = "doc_id long, text string, score string, row string"
 
@@ -52,6 +53,32 @@ def test_spelling_is_a_distribution():
     assert cm.mixed([b"banana"], table, weights, False)[0] > cm.mixed([b"nabana"], table, weights, False)[0]
 
 
+def test_order_of_words_counts(spark):
+    # Made-up texts in which every word has a fixed follower.
+    words = [a + b for a in "bdfgklmn" for b in ("al", "eto", "imur", "os")]
+    texts = [" ".join(words[(start + k) % len(words)] for k in range(60)) for start in range(300)]
+    mixed_up = random.Random(3).sample(texts[0].split(), 60)
+    held = [d for d in range(1000, 1100) if zlib.crc32(str(d).encode()) % 5 == 1][:2]
+    rows = [*enumerate(texts), (held[0], texts[0]), (held[1], " ".join(mixed_up))]
+    got = {r.doc_id: r for r in cm.score_documents(spark.createDataFrame([(*r, "x", "y") for r in rows], DOCS)).collect()}
+    ordered, shuffled = (got[d] for d in held)
+    assert ordered.base_score == pytest.approx(shuffled.base_score) and ordered.score > 0.5 * ordered.base_score and ordered.score > shuffled.score + 20
+
+
+def test_next_word_is_a_distribution():
+    pick = np.random.default_rng(4)
+    ids = np.minimum(pick.geometric(0.1, 20_000) - 1, 50)
+    doc, codes = np.arange(len(ids)) // 100, wc.Codes.of(np.bincount(ids, minlength=51))
+    counts = np.zeros((wc.table_size(len(ids)), 2), "i4")
+    wc.count(codes, ids, doc, counts)
+    table, weights = wc.packed(counts).view("u2").reshape(-1), wc.START.copy()
+    wc.likelihoods(codes, ids, doc, table, weights, wc.no_evidence())
+    for before in (0, 7, 50):
+        pairs, pair = np.array([[before, k] for k in range(51)]).reshape(-1), np.repeat(np.arange(51), 2)
+        assert np.exp(wc.likelihoods(codes, pairs, pair, table, weights)[1::2]).sum() == pytest.approx(1, abs=1e-4)
+    assert wc.earlier(np.array([3, 1, 3, 3, 3, 1]), np.array([0, 0, 0, 1, 1, 1])).tolist() == [0, 0, 1, 0, 1, 0]
+
+
 def test_rising_product():
     x, n = np.array([0.001, 2.5, 1e-9, 40.0]), np.array([5, 30, 1, 2])
     assert np.allclose(cm.log_rising(x, n), [sum(math.log(a + k) for k in range(b)) for a, b in zip(x, n)], atol=1e-6)
