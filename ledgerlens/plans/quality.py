@@ -1,8 +1,9 @@
 """Typed loads of the raw feeds and the data-quality tables about them.
 
-Every validation count of a table comes from one aggregation pass over it;
-the one-row result is unpivoted into long ``(table, check, column, value)``
-rows, so adding a check never adds a scan.
+Every validation count of a table comes from one aggregation pass over it,
+except its distinct keys, which are counted apart so that only keys are
+shuffled. The one-row result is unpivoted into long ``(table, check, column,
+value)`` rows, so adding a check never adds a scan.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.parsing import parse_amount, parse_ledger_time, unix_seconds
+from ledgerlens.functions.parsing import unix_seconds
 from ledgerlens.operators.stats import exact_percentiles
 from ledgerlens.sources.tables import SCHEMAS, Inputs
 from ledgerlens.sources.versions import table_job
@@ -105,24 +106,30 @@ def _long(table: str, agg_row: DataFrame, items: list[tuple[str, str | None, str
 
 
 def _validation(table: str, df: DataFrame, extra: dict[str, tuple[str, str, Column]],
-                null_columns: list[str] | None = None) -> DataFrame:
-    """Rows, nulls (only where > 0), duplicate keys and table-specific checks,
-    all from one aggregation pass over ``df``."""
+                null_columns: list[str] | None = None, delivered: DataFrame | None = None) -> DataFrame:
+    """Rows, nulls (only where > 0), duplicate keys and table-specific checks:
+    one aggregation pass over ``df`` and one over its key column. Values of the
+    text columns ``delivered`` that are null in ``df`` count as unparsed."""
     key = KEYS[table]
     columns = null_columns if null_columns is not None else df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(F.col(key)).alias("_distinct_key")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns]
     aggs += [F.count_if(cond).alias(f"_x_{name}") for name, (_, _, cond) in extra.items()]
-    row = df.agg(*aggs).withColumn("_dup", F.col("_rows") - F.col("_distinct_key"))
+    keys = df.agg(F.count_distinct(F.col(key)).alias("_distinct_key"))
+    row = df.agg(*aggs).crossJoin(keys).withColumn("_dup", F.col("_rows") - F.col("_distinct_key"))
     items = [("rows", None, "_rows"), ("duplicate_key", key, "_dup")]
+    if delivered is not None:
+        lost = {c: F.col(f"_text_{c}") - (F.col("_rows") - F.col(f"_null_{c}")) for c in delivered.columns}
+        row = row.crossJoin(delivered.agg(*(F.count(c).alias(f"_text_{c}") for c in lost))).withColumns({f"_lost_{c}": n for c, n in lost.items()})
+        items += [("unparsed", c, f"_lost_{c}") for c in lost]
     items += [(check, col, f"_x_{name}") for name, (check, col, _) in extra.items()]
-    fixed = _long(table, row, items)
-    nulls = _long(table, row, [("nulls", c, f"_null_{c}") for c in columns]).where("value > 0")
-    return fixed.unionByName(nulls)
+    items += [("nulls", c, f"_null_{c}") for c in columns]
+    return _long(table, row, items).where("check != 'nulls' OR value > 0")
 
 
-def data_quality_frame(inp: Inputs) -> DataFrame:
+def data_quality_frame(inp: Inputs, ledger: DataFrame | None = None) -> DataFrame:
+    """The validation counts. ``ledger`` is the typed ledger where it has been
+    written already, so that its texts aren't parsed again."""
     cm = inp.customers
     lo, hi = AGE_RANGE
     age = F.col("age")
@@ -134,16 +141,12 @@ def data_quality_frame(inp: Inputs) -> DataFrame:
                      (F.col("converted_flag") == 1) & (F.col("applied_flag") == 0))}),
     ]
     raw = inp.ledger_raw
-    typed = {"date": parse_ledger_time(F.col("date")), "amount": parse_amount(F.col("amount"))}
-    led = raw.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in raw.columns],
-                     F.col("date").alias("_date_raw"), F.col("amount").alias("_amount_raw"))
     led_checks = {
-        "ud": ("unparsed", "date", F.col("_date_raw").isNotNull() & F.col("date").isNull()),
-        "ua": ("unparsed", "amount", F.col("_amount_raw").isNotNull() & F.col("amount").isNull()),
         "cn": ("credit_negative", "amount", (F.col("direction") == "credit") & (F.col("amount") < 0)),
         "dp": ("debit_positive", "amount", (F.col("direction") == "debit") & (F.col("amount") > 0)),
     }
-    parts.append(_validation("transaction_ledger", led, led_checks, null_columns=raw.columns))
+    parts.append(_validation("transaction_ledger", inp.ledger if ledger is None else ledger, led_checks,
+                             null_columns=raw.columns, delivered=raw.select("date", "amount")))
     parts.append(_validation("behavioral_log", inp.events, {}))
     return reduce(DataFrame.unionByName, parts)
 

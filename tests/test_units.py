@@ -214,3 +214,19 @@ def test_exact_percentiles_match_numpy_with_a_hot_value(spark):
         vals = np.array([v for k, v in rows if k == g])
         assert all(abs(x - float(np.quantile(vals, q))) < 1e-12 for x, q in zip(got[g], qs))
     assert "d" not in got
+
+
+def test_login_days_and_median_sessions(spark):
+    """Found by sorting and hashing, without holding a customer's values in memory."""
+    from ledgerlens.plans.behavior import behavior_base
+
+    # Made-up events: (customer, type, time, session length).
+    rows = [("A", "app_login", "2025-01-01 08:00:00", 5.0), ("A", "app_login", "2025-01-01 09:00:00", 1.0), ("A", "app_login", "2025-01-03 08:00:00", 2.0),
+            ("A", "sms_click", "2025-01-04 08:00:00", 4.0), ("B", "app_login", None, 7.0), ("B", "app_login", "2025-01-05 08:00:00", None),
+            ("B", "sms_click", None, 9.0), ("B", "sms_click", None, 8.0), ("C", "sms_click", None, None)]
+    events = spark.createDataFrame(rows, "customer_id string, event_type string, timestamp string, session_duration_seconds double").select(
+        "customer_id", "event_type", F.col("timestamp").cast("timestamp"), "session_duration_seconds", F.lit(None).cast("string").alias("product_viewed"))
+    base = behavior_base(spark.createDataFrame([(c,) for c in "ABCD"], "customer_id string"), events)
+    assert {r.customer_id: (r._login_days, r._session_median, r._events) for r in base.collect()} == {
+        "A": (2, 3.0, 4), "B": (1, 8.0, 4), "C": (None, None, 1), "D": (None, None, None)}
+    assert "ObjectHashAggregate" not in base._jdf.queryExecution().executedPlan().toString()
