@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.anomaly import anomaly_scores_from, monthly_all
+from ledgerlens.plans.anomaly import anomaly_signals
 from ledgerlens.plans.matrix import customer_applied
 from ledgerlens.plans.profile import age_band
 from ledgerlens.sources.tables import Inputs
@@ -166,7 +166,7 @@ def warning_signal_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def anomalous_month_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Customers by number of anomalous months, in equal-width bins."""
-    scores = anomaly_scores_from(monthly_all(Inputs(spark, base).ledger))
+    scores = anomaly_signals(Inputs(spark, base))
     months = scores.select(F.lit("months").alias("attribute"), F.col("anomaly_months_count").cast("double").alias("x"))
     return equal_width_histogram(months, {"months": ANOMALY_BINS}).select("bin", "lower", "upper", F.col("n").alias("customers"))
 

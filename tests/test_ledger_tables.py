@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import monthly_refresh, statements, transactions
+from ledgerlens.plans import anomaly, monthly_refresh, statements, transactions
 from ledgerlens.sources import versions
 from ledgerlens.sources.tables import CUSTOMER_MASTER, LEDGER_RAW, Inputs, type_ledger
 
@@ -93,3 +94,14 @@ def test_refresh_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
     report = monthly_refresh.monthly_features_refresh(spark, folder, START + dt.timedelta(days=3)).collect()
     assert published() == full and report
     assert sorted(monthly_refresh.monthly_features_refresh(spark, folder, START + dt.timedelta(days=3)).collect()) == sorted(report) and published() == full
+
+
+def test_anomaly_jobs_aggregate_the_ledger_once(spark, sf_tiny, tmp_path, monkeypatch):
+    for name in ("customer_master", "transaction_ledger"):
+        os.symlink(f"{sf_tiny}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    passes, aggregate = [], anomaly.monthly_all
+    monkeypatch.setattr(anomaly, "monthly_all", lambda ledger: passes.append(1) or aggregate(ledger))
+    alerts = anomaly.anomaly_alert_levels(spark, str(tmp_path)).collect()
+    for job in (anomaly.isolation_forest_flags, anomaly.hard_anomaly_flags, anomaly.anomaly_flag_evaluation, anomaly.injected_anomaly_recall):
+        assert job(spark, str(tmp_path)).count()
+    assert alerts and len(passes) == 1
