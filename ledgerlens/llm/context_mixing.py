@@ -16,12 +16,12 @@ the places where it stands.
 from __future__ import annotations
 
 import itertools
-from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ from ledgerlens.llm.common import documents, written
 
 ORDERS, BITS, RATE = 5, 19, 0.002
 SLICE = 1 << 14
+#: Texts are taken apart in pieces of about so many bytes, and read so many at a time.
+PIECE, TEXTS = 1 << 24, 256
 #: Most words with codes of their own; and the levels of words known once and twice.
 HEAD, ONCE, TWICE = 200_000, 8, 12
 #: Words of its own that a document must show before they outweigh the model.
@@ -47,9 +49,29 @@ def kind_of(text: str) -> int:
     return 1 + counts.index(max(counts)) if any(counts) else 0
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """A text's words, A-Z in lower case, and its end (an empty word)."""
-    return [*(text or "").encode().lower().split(), b""]
+def kinds_of(texts: pa.Array) -> np.ndarray:
+    kinds = np.zeros(len(texts), "i4")
+    for k in np.flatnonzero(~pc.string_is_ascii(texts.fill_null("")).to_numpy(zero_copy_only=False)):
+        kinds[k] = kind_of(texts[k].as_py())
+    return kinds
+
+
+def pieces_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces whose texts take about PIECE bytes."""
+    for batch in batches:
+        size = TEXTS * max(1, PIECE * batch.num_rows // (TEXTS * max(1, batch.column(column).nbytes)))
+        yield from (batch.slice(at, size) for at in range(0, batch.num_rows, size))
+
+
+def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts, A-Z in lower case, each text closed by its end (an
+    empty word); and how many words the texts before each one have, and all."""
+    closed = pc.binary_join_element_wise(texts.fill_null(""), "", " ")
+    split = pc.ascii_split_whitespace(pc.ascii_lower(closed))
+    words, ends = split.flatten().cast(pa.binary()), split.offsets.to_numpy()[1:]
+    keep = pc.binary_length(words).to_numpy() > 0  # a text that starts with a space has an empty word there
+    keep[ends - 1] = True
+    return words.filter(pa.array(keep)), np.append(0, np.cumsum(keep)[ends - 1])
 
 
 def summed(rows: DataFrame, fill: Callable[[Iterator[pa.RecordBatch], np.ndarray], None], size: int, pack: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -94,27 +116,35 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, contexts
 
 
-def bits_of(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of the eight bits: its number, the bits, and their slots by order."""
-    contexts, node = (contexts >> np.uint64(32)).astype("u4"), np.ones(len(data), "u4")
+def bits_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight bits of each byte, and for each the bits before it (bit, byte)."""
+    bits, nodes = np.empty((8, len(data)), "u1"), np.ones((8, len(data)), "u4")
     for k in range(8):
-        bit = data >> (7 - k) & 1
-        slots = (contexts ^ node * np.uint32(0x85EBCA6B)) * np.uint32(0x9E3779B1)
-        yield k, bit, (slots >> np.uint32(32 - BITS)).astype("i8")
-        node = node << np.uint32(1) | bit
+        bits[k] = data >> (7 - k) & 1
+        if k < 7:
+            nodes[k + 1] = nodes[k] << np.uint32(1) | bits[k]
+    return bits, nodes
+
+
+def slots_of(context: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The slots of all bits in the table of one order. A table that is used for
+    many bits at a time stays in the processor's cache."""
+    slots = (context >> np.uint64(32)).astype("u4") ^ nodes * np.uint32(0x85EBCA6B)
+    return (slots * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)).astype("i8")
 
 
 def count_bits(words: list[bytes], table: np.ndarray) -> None:
     """Add to ``table`` (order, slot, bit) what followed each context."""
-    for _, bit, slots in bits_of(*spelled(words)):
-        for order in range(ORDERS):
-            table[order] += np.bincount(slots[order] * 2 + bit, minlength=2 << BITS).reshape(-1, 2).astype("i4")
+    data, contexts = spelled(words)
+    bits, nodes = bits_of(data)
+    for counts, context in zip(table, contexts):
+        np.add.at(counts.reshape(-1), (slots_of(context, nodes) * 2 + bits).reshape(-1), np.int32(1))
 
 
 def opinions(table: np.ndarray) -> np.ndarray:
     """What each slot says of its next bit: the log odds of a 1, 0 if unseen."""
-    seen = np.log(table.astype("f4") + np.float32(0.2))
-    return seen[..., 1] - seen[..., 0]
+    seen = table.astype("f4") + np.float32(0.2)
+    return np.log(seen[..., 1] / seen[..., 0])
 
 
 def mixed(words: list[bytes], table: np.ndarray, weights: np.ndarray, learn: bool) -> np.ndarray:
@@ -123,13 +153,17 @@ def mixed(words: list[bytes], table: np.ndarray, weights: np.ndarray, learn: boo
     out of those they were part of, and the weights (gate, order) follow the
     errors. The gate is the bit's number and how many orders have an opinion."""
     data, contexts = spelled(words)
-    cost = np.zeros(len(data), "f4")
-    for k, bit, slots in bits_of(data, contexts):
+    bits, nodes = bits_of(data)
+    answers = np.empty((8, ORDERS, len(data)), "f4")
+    for order, context in enumerate(contexts):
+        slots = slots_of(context, nodes)
         if learn:
-            own = np.stack([1 - bit, bit], 1).astype("i4")
-            known = np.stack([opinions(table[o].view("i8").reshape(-1).take(slots[o]).view("i4").reshape(-1, 2) - own) for o in range(ORDERS)])
+            own = np.stack([1 - bits, bits], -1).astype("i4")
+            answers[:, order] = opinions(table[order].view("i8").reshape(-1).take(slots).view("i4").reshape(own.shape) - own)
         else:
-            known = np.stack([table[o].take(slots[o]) for o in range(ORDERS)])
+            answers[:, order] = table[order].take(slots)
+    cost = np.zeros(len(data), "f4")
+    for k, (bit, known) in enumerate(zip(bits, answers)):
         gate = k * (ORDERS + 1) + sum((o != 0).view("u1") for o in known).astype("i8")
         odds = np.clip(sum(w.take(gate) * k for w, k in zip(weights.T.astype("f4"), known)), -16, 16)
         cost -= np.log(1 + np.exp(np.where(bit == 1, -odds, odds)))
@@ -155,7 +189,7 @@ def learn_spelling(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     words = vocabulary.where("known > 0").select("word")
 
     def fill(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> None:
-        for part in batches_of(batches, 50_000):
+        for part in batches_of(batches):
             count_bits(part, table.reshape(ORDERS, 1 << BITS, 2))
 
     table = summed(words, fill, ORDERS * 2 << BITS, lambda total: np.minimum(total, 2**31 - 1).astype("i4")).reshape(ORDERS, 1 << BITS, 2)
@@ -179,21 +213,28 @@ def learn_spelling(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 class Reader(NamedTuple):
     """The frequent words in order, their codes, and what each adds to the base score."""
 
-    words: list[bytes]
+    words: pa.Array
     codes: word_contexts.Codes
     base: np.ndarray
 
-    def numbered(self, batches: Iterator[pa.RecordBatch], column: int = 0, size: int = 256) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[Counter]]]:
-        """Rows with the numbers of their words, the row of each word, and the
-        words of each row that are not frequent."""
-        number, other = {w: k for k, w in enumerate(self.words)}, len(self.words)
-        for batch in (b.slice(at, size) for b in batches for at in range(0, b.num_rows, size)):
-            ids, rare = [], []
-            for text in batch.column(column):
-                words = tokens_of(text.as_py())
-                ids.append(np.fromiter(map(number.get, words, itertools.repeat(other)), "i8", len(words)))
-                rare.append(Counter(itertools.compress(words, ids[-1] == other)))
-            yield batch, np.concatenate(ids), np.repeat(np.arange(len(ids)), [len(i) for i in ids]), rare
+    def numbered(self, batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
+        """Rows with the numbers of their words, the row of each word, and the words."""
+        for piece in pieces_of(batches, column):
+            words, starts = tokens_of(piece.column(column))
+            ids = pc.index_in(words, value_set=self.words).fill_null(len(self.words)).to_numpy().astype("i8")
+            for at in range(0, piece.num_rows, TEXTS):
+                part = starts[at : at + TEXTS + 1]
+                here = slice(part[0], part[-1])
+                yield piece.slice(at, TEXTS), ids[here], np.repeat(np.arange(len(part) - 1), np.diff(part)), words[here]
+
+
+def counted(words: pa.Array, doc: np.ndarray, n: int) -> tuple[pa.Array, pa.Array]:
+    """The distinct words of each of ``n`` texts, and how often each occurs there."""
+    words = words.dictionary_encode()
+    size = max(1, len(words.dictionary))
+    key, times = np.unique(doc * size + words.indices.to_numpy(), return_counts=True)
+    starts = pa.array(np.searchsorted(key, np.arange(n + 1) * size), pa.int32())
+    return pa.ListArray.from_arrays(starts, words.dictionary.take(pa.array(key % size))), pa.ListArray.from_arrays(starts, pa.array(times, pa.int64()))
 
 
 def learn_contexts(texts: DataFrame, reader: Broadcast, tokens: float) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +253,7 @@ def learn_contexts(texts: DataFrame, reader: Broadcast, tokens: float) -> tuple[
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, evidence = word_contexts.START.copy(), word_contexts.no_evidence()
         for _, ids, doc, _ in reader.value.numbered(batches):
-            word_contexts.likelihoods(reader.value.codes, ids, doc, shared.value, weights, evidence)
+            word_contexts.follow(reader.value.codes, ids, doc, shared.value, weights, evidence)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (evidence, evidence @ weights.T[..., None])], ["evidence", "weighted"])
 
     evidence, weighted = word_contexts.no_evidence(), word_contexts.no_evidence() @ word_contexts.START.T[..., None]
@@ -272,31 +313,31 @@ def held_out() -> Column:
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, k0 .. , known): every word of all documents, its occurrences in
     training documents by kind of text, and in all of them."""
-    kind = "word binary, kind int, n long"
+    most = 1_000_000
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for key, words in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array([key] * len(words), pa.int32()), pa.array(words.values(), pa.int64())], ["word", "kind", "n"])
-            found.clear()
+    def added(found: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(found).group_by(["word", "kind"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "kind", "n"])
 
-        for batch in batches:
-            for text, out in zip(batch.column(0), batch.column(1).to_pylist()):
-                text = text.as_py() or ""
-                words = tokens_of(text)
-                if out:
-                    found.setdefault(-1, {}).update(dict.fromkeys(words, 0))
-                else:
-                    found.setdefault(kind_of(text), Counter()).update(words)
-            if sum(map(len, found.values())) > 1_000_000:
-                yield from flush()
-        yield from flush()
-
-    counted = docs.select("text", held_out()).mapInArrow(count, kind)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.Table] = []
+        for batch in pieces_of(batches, 0):
+            words, starts = tokens_of(batch.column(0))
+            kinds = np.where(batch.column(1).to_numpy(zero_copy_only=False), -1, kinds_of(batch.column(0)))
+            each = np.repeat(kinds, np.diff(starts))
+            for kind in np.unique(kinds):
+                seen = words.filter(pa.array(each == kind)).value_counts()
+                n = len(seen)
+                found.append(pa.table({"word": seen.field(0), "kind": pa.array(np.full(n, kind, "i4")), "n": seen.field(1) if kind >= 0 else pa.array(np.zeros(n, "i8"))}))
+            if sum(map(len, found)) > most:
+                found = [added(found)]
+                if len(found[0]) > most:
+                    yield from found.pop().to_batches()
+        if found:
+            yield from added(found).to_batches()
+
+    found = docs.select("text", held_out()).mapInArrow(count, "word binary, kind int, n long")
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"k{k}") for k in range(KINDS)]
-    return counted.groupBy("word").agg(*by_kind, F.sum("n").alias("known"))
+    return found.groupBy("word").agg(*by_kind, F.sum("n").alias("known"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -323,7 +364,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     head = vocabulary.where(level >= least).select("word", "known").toArrow().sort_by("word")
     known = head["known"].to_numpy()
     base = np.log10((known + 0.5) / (totals[0, -1] + 0.5 * (totals[1, -1] + 1)))
-    reader = spark.sparkContext.broadcast(Reader(head["word"].to_pylist(), word_contexts.Codes.of(np.append(known, rare_totals[0, -1] + 1)), np.append(base, 0)))
+    reader = spark.sparkContext.broadcast(Reader(head["word"].combine_chunks(), word_contexts.Codes.of(np.append(known, rare_totals[0, -1] + 1)), np.append(base, 0)))
     shared = spark.sparkContext.broadcast(learn_contexts(docs.where(~held_out()).select("text"), reader, totals[0, -1]))
     counts, weights = learn_spelling(vocabulary)
     model = spark.sparkContext.broadcast((opinions(counts), weights))
@@ -344,14 +385,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes, base = reader.value
         row = TaskContext.get().partitionId() << 33
-        for batch, ids, doc, rare in reader.value.numbered(batches, 2):
-            n, texts = len(rare), batch.column(2).to_pylist()
+        for batch, ids, doc, tokens in reader.value.numbered(batches, 2):
+            n, texts, other = batch.num_rows, batch.column(2), ids == len(words)
             p, before = np.exp(word_contexts.likelihoods(codes, ids, doc, *shared.value)), word_contexts.earlier(ids, doc)
-            each = [base.take(ids), ids < len(words), *(np.log(s * p + before) for s in STRENGTHS)]
+            each = [base.take(ids), ~other, *(np.log(s * p + before) for s in STRENGTHS)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + n), pa.int64()), batch.column(0), batch.column(1), pa.array(np.bincount(doc, minlength=n)), pa.array([len((t or "").encode()) for t in texts], pa.int64()),
-                 pa.array([kind_of(t or "") for t in texts], pa.int32()), pa.array([r.total() for r in rare], pa.int64()), pa.array([list(r) for r in rare], pa.list_(pa.binary())),
-                 pa.array([list(r.values()) for r in rare], pa.list_(pa.int64())), *(pa.array(np.bincount(doc, x, n)) for x in each)],
+                [pa.array(range(row, row + n), pa.int64()), batch.column(0), batch.column(1), pa.array(np.bincount(doc, minlength=n)), pc.binary_length(texts.fill_null("")).cast(pa.int64()),
+                 pa.array(kinds_of(texts)), pa.array(np.bincount(doc[other], minlength=n)), *counted(tokens.filter(pa.array(other)), doc[other], n), *(pa.array(np.bincount(doc, x, n)) for x in each)],
                 ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "kind", "n_rare", "rare", "rare_n", *parts])
             row += n
 

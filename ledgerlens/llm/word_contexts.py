@@ -141,36 +141,39 @@ def packed(counts: np.ndarray) -> np.ndarray:
 def likelihoods(codes: Codes, ids: np.ndarray, doc: np.ndarray, table: np.ndarray, weights: np.ndarray, evidence: np.ndarray | None = None) -> np.ndarray:
     """Natural log of the probability of each word's code after the word before.
     ``table`` has both packed counts of a slot as one number. With ``evidence``
-    (gate, predictor, predictor) the texts are among those counted: each bit is
-    taken out of its counts, and weights and evidence follow the errors."""
-    learn = evidence is not None
-    answers, usual = (LEARNING, codes.others) if learn else (SCORING, codes.usual)
+    the weights follow the texts first."""
+    if evidence is not None:
+        follow(codes, ids, doc, table, weights, evidence)
     out, light = np.zeros(len(ids)), weights.astype("f4")
-    share, opinion = light[0].take(answers.gate), light[1].take(answers.gate) * answers.odds
+    share, opinion = light[0].take(SCORING.gate), light[1].take(SCORING.gate) * SCORING.odds
     for part, starts, where, bit, slot in unfolded(codes, ids, doc, len(table)):
         seen = (table.take(slot) + (bit << np.uint32(16))).astype("i8")
-        if learn:
-            known, gate = [usual.take(where), answers.odds.take(seen)], answers.gate.take(seen)
-            odds = light[0].take(gate) * known[0] + light[1].take(gate) * known[1]
-        else:
-            odds = share.take(seen) * usual.take(where) + opinion.take(seen)
+        odds = share.take(seen) * codes.usual.take(where) + opinion.take(seen)
         wrong = np.exp(-np.clip(odds, -16, 16, out=odds))
         wrong += 1
         out[part] = -np.add.reduceat(np.log(wrong), starts)
-        if learn:
-            order = np.argsort(gate, kind="stable")
-            known, error = np.stack([k.take(order) for k in known]), (1 - 1 / wrong).take(order)
-            spread = known * (error * (1 - error))
-            slope, ends = np.zeros((GATES, len(weights))), np.cumsum(np.bincount(gate, minlength=GATES))
-            for g, (a, b) in enumerate(zip([0, *ends], ends)):
-                if a < b:
-                    evidence[g] += spread[:, a:b] @ known[:, a:b].T
-                    slope[g] = known[:, a:b] @ error[a:b]
-            weights += np.linalg.solve(evidence, slope[..., None])[..., 0].T
-            light = weights.astype("f4")
     return out
 
 
+def follow(codes: Codes, ids: np.ndarray, doc: np.ndarray, table: np.ndarray, weights: np.ndarray, evidence: np.ndarray) -> None:
+    """Let the weights follow the errors made in texts that are among those
+    counted: each bit is taken out of its counts. ``evidence`` is by gate,
+    predictor and predictor."""
+    for _, _, where, bit, slot in unfolded(codes, ids, doc, len(table)):
+        seen = (table.take(slot) + (bit << np.uint32(16))).astype("i8")
+        gate = LEARNING.gate.take(seen)
+        order = np.argsort(gate, kind="stable")
+        known = np.stack([codes.others.take(where).take(order), LEARNING.odds.take(seen).take(order)])
+        slope, ends = np.zeros((GATES, len(weights))), np.cumsum(np.bincount(gate, minlength=GATES))
+        for g, (a, b) in enumerate(zip([0, *ends], ends)):
+            if a < b:
+                here, (usual, after) = known[:, a:b], weights[:, g].astype("f4")
+                error = 1 - 1 / (1 + np.exp(-np.clip(usual * here[0] + after * here[1], -16, 16)))
+                evidence[g] += here * (error * (1 - error)) @ here.T
+                slope[g] = here @ error
+        weights += np.linalg.solve(evidence, slope[..., None])[..., 0].T
+
+
 def earlier(ids: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """How often each word has occurred before in its text."""
     key = doc * (int(ids.max(initial=0)) + 1) + ids

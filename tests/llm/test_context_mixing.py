@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import context_mixing as cm
@@ -42,6 +45,32 @@ def test_scores(spark, rows, monkeypatch):
     assert next(r for r in got if r.doc_id == 403).score > -100
 
 
+def test_words_of_odd_texts():
+    pick = random.Random(1)
+    # Made-up texts of odd spaces and letters.
+    texts = [None, *("".join(pick.choice(" \t\n\r\x0b\x0c\x1c\x85\xa0abAZÄİé\0") for _ in range(pick.randint(0, 12))) for _ in range(3000))]
+    words, starts = cm.tokens_of(pa.array(texts))
+    lower = lambda t: re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")
+    assert [words[a:b].to_pylist() for a, b in zip(starts, starts[1:])] == [[*(w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", lower(t))), b""] for t in texts]
+
+
+def test_texts_are_numbered_faster_than_word_by_word():
+    pick = random.Random(5)
+    names = sorted({"".join(pick.choices("abcdefgh", k=6)).encode() for _ in range(5000)})
+    texts = [" ".join(w.decode() for w in pick.choices(names, k=400)) for _ in range(600)]
+    reader, batch, number = cm.Reader(pa.array(names[::2]), None, None), pa.record_batch([pa.array(texts)], ["text"]), {w: k for k, w in enumerate(names[::2])}
+    one_by_one = lambda: np.concatenate([np.array([number.get(w, len(number)) for w in [*t.encode().lower().split(), b""]]) for t in texts])
+    at_once = lambda: np.concatenate([ids for _, ids, *_ in reader.numbered(iter([batch]))])
+
+    def seconds(work):
+        began = time.process_time()
+        work()
+        return time.process_time() - began
+
+    assert (at_once() == one_by_one()).all()
+    assert min(seconds(at_once) for _ in range(5)) < min(seconds(one_by_one) for _ in range(5))
+
+
 def test_spelling_is_a_distribution():
     words = [b"banana", b"bandana", b"cabana", b"ban"] * 5
     table, weights = np.zeros((cm.ORDERS, 1 << cm.BITS, 2), "i4"), np.full((8 * (cm.ORDERS + 1), cm.ORDERS), 0.3)
